@@ -61,12 +61,12 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ``reason`` is NULL for observations: valid JSON, cod 200 and numeric dt,
     timezone and main.temp.
     """
-    parsed = payloads.withColumns({
-        "_valid_json": F.try_parse_json("body").isNotNull(),
-        "_obs": F.from_json("body", BODY_SCHEMA),
-    })
+    # one parse: a body that is not valid JSON fills the corrupt-record field
+    schema = StructType(BODY_SCHEMA.fields + [StructField("_corrupt", StringType())])
+    parsed = payloads.withColumn("_obs", F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt",
+                                                                      "mode": "PERMISSIVE"}))
     o = F.col("_obs")
-    reason = (F.when(~F.col("_valid_json"), F.lit("invalid_json"))
+    reason = (F.when(F.col("body").isNull() | o.isNull() | o["_corrupt"].isNotNull(), F.lit("invalid_json"))
                .when(F.coalesce(o["cod"], F.lit("")) != F.lit("200"), F.lit("error_response"))
                .when(o["dt"].isNull(), F.lit("missing_dt"))
                .when(o["timezone"].isNull(), F.lit("missing_timezone"))
