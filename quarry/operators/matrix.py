@@ -230,3 +230,49 @@ def squeeze_prior_distributed(df: DataFrame, s2: str, d: str) -> tuple[float, fl
         d0 = 2 * trigamma_inverse(var)
         return d0, math.exp(r["m"] + digamma(d0 / 2) - math.log(d0 / 2))
     return math.inf, math.exp(r["m"])
+
+
+def _hyper_upper(k: pd.Series, big_k: pd.Series, n: pd.Series, big_n: pd.Series) -> pd.Series:
+    """P(X >= k) for X hypergeometric (population N, K successes, n draws), summed in log space."""
+    def lchoose(a, b):
+        return math.lgamma(a + 1) - math.lgamma(b + 1) - math.lgamma(a - b + 1)
+    out = []
+    for kk, kb, nn, nb in zip(k, big_k, n, big_n):
+        kk, kb, nn, nb = int(kk), int(kb), int(nn), int(nb)
+        hi = min(nn, kb)
+        if kk > hi:
+            out.append(0.0)
+            continue
+        logs = [lchoose(kb, i) + lchoose(nb - kb, nn - i) - lchoose(nb, nn) for i in range(max(kk, 0), hi + 1)
+                if nn - i <= nb - kb]
+        top = max(logs) if logs else -math.inf
+        out.append(min(1.0, math.exp(top) * sum(math.exp(x - top) for x in logs)) if logs else 0.0)
+    return pd.Series(out, dtype=float)
+
+
+_hyper_udf = F.pandas_udf(_hyper_upper, DoubleType())
+
+
+def set_enrichment(selected: DataFrame, universe: DataFrame, terms: DataFrame, gene: str = "gene",
+                   term: str = "term", alpha: float = 0.025) -> DataFrame:
+    """Hypergeometric over-representation of each term among selected genes.
+
+    The universe is the distinct universe genes that carry at least one term; the
+    selected genes are restricted to it.  Returns (term, k, K, n, N, expected,
+    p_value) for terms with p below ``alpha``; an empty table when no selected
+    gene carries a term.
+    """
+    ann = terms.select(F.col(gene).alias("g"), F.col(term).alias("term")).distinct()
+    uni = universe.select(F.col(gene).alias("g")).distinct().join(ann.select("g").distinct(), "g", "left_semi")
+    sel = selected.select(F.col(gene).alias("g")).distinct().join(uni, "g", "left_semi")
+    big_n = uni.count()
+    n = sel.count()
+    ann_u = ann.join(uni, "g", "left_semi")
+    per = ann_u.groupBy("term").agg(F.count(F.lit(1)).alias("term_size"))
+    hits = ann_u.join(sel, "g", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
+    out = hits.join(per, "term").withColumns({"n_selected": F.lit(n).cast("long"),
+                                              "n_universe": F.lit(big_n).cast("long")})
+    out = out.withColumns({"expected": F.col("term_size") * F.col("n_selected") / F.col("n_universe"),
+                           "p_value": _hyper_udf("hits", "term_size", "n_selected", "n_universe")})
+    return out.filter(F.col("p_value") < F.lit(alpha)).select("term", "hits", "term_size", "n_selected",
+                                                              "n_universe", "expected", "p_value")

@@ -89,3 +89,21 @@ def test_bh_matches_numpy(spark):
     adj = np.minimum.accumulate(ranked[::-1])[::-1].clip(max=1)
     exp = {int(order[i]): adj[i] for i in range(len(p))}
     assert got == pytest.approx(exp)
+
+
+def test_set_enrichment_matches_direct_sum(spark):
+    from math import comb
+
+    from quarry.operators.matrix import set_enrichment
+    # made-up annotation: term T1 is carried by genes g0..g9, T2 by g5..g29
+    terms = [(f"g{i}", "T1") for i in range(10)] + [(f"g{i}", "T2") for i in range(5, 30)]
+    universe = spark.createDataFrame([(f"g{i}",) for i in range(40)], "gene string")
+    selected = spark.createDataFrame([(f"g{i}",) for i in range(8)], "gene string")
+    t = spark.createDataFrame(terms, "gene string, term string")
+    got = {r["term"]: r for r in set_enrichment(selected, universe, t, alpha=1.01).collect()}
+    big_n, n = 30, 8
+    exp = sum(comb(10, i) * comb(20, n - i) for i in range(8, 9)) / comb(big_n, n)
+    assert got["T1"]["hits"] == 8 and got["T1"]["n_universe"] == 30
+    assert abs(got["T1"]["p_value"] - exp) < 1e-12
+    none = spark.createDataFrame([("x",)], "gene string")
+    assert set_enrichment(none, universe, t).count() == 0
