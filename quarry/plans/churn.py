@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quarry.operators import neural
 from quarry.operators.ordering import stratified_test_flags
 from quarry.operators.relational import histogram
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
 YES_NO = ["Partner", "Dependents", "PhoneService", "MultipleLines", "OnlineSecurity", "OnlineBackup",
@@ -120,7 +121,9 @@ def prepared(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     s = read_table(spark, folder, "subscribers")
     feats = churn_features(s)
     flags = stratified_test_flags(s.select("customerID", "Churn"), "customerID", "Churn", 0.2, seed)
-    return feats.join(flags.select("customerID", "is_test"), "customerID").cache()
+    checkpoint_dir(spark)
+    # iterative fitters re-read this table many times: write it once and cut the lineage
+    return feats.join(flags.select("customerID", "is_test"), "customerID").checkpoint()
 
 
 def _test_output(pred: DataFrame, prob: Column, prediction: Column) -> DataFrame:
@@ -215,17 +218,19 @@ def churn_bagging_oob(spark: SparkSession, folder: str, members: int = 100, frac
 
     with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
         models = list(pool.map(fit, range(members)))
-    votes = None
+    # every member scores every row in one pass: one prediction column per member
+    scored = data.select("customerID", "features", "label", "is_test")
     for m, model in models:
-        w = _poisson_weight(md5_unit(f"{seed}:{m}", "customerID"), fraction)
-        v = model.transform(data.select("customerID", "features", "label", "is_test")).select(
-            "customerID", "label", "is_test", F.col("prediction").alias("p"),
-            (F.when(F.col("is_test"), F.lit(0.0)).otherwise(w)).alias("w"))
-        votes = v if votes is None else votes.unionByName(v)
-    per_row = votes.groupBy("customerID", "label", "is_test").agg(
-        F.sum(F.when(F.col("w") == 0, F.col("p"))).alias("oob_yes"),
-        F.count_if(F.col("w") == 0).alias("oob_n"),
-        F.avg("p").alias("share_yes"))
+        model = model.copy().setPredictionCol(f"_p{m}").setRawPredictionCol(f"_r{m}").setProbabilityCol(f"_q{m}")
+        scored = model.transform(scored).drop(f"_r{m}", f"_q{m}")
+    unseen = [F.when(~F.col("is_test") & (_poisson_weight(md5_unit(f"{seed}:{m}", "customerID"), fraction) == 0),
+                     F.lit(1.0)).otherwise(F.lit(0.0)) for m in range(members)]
+    preds = [F.col(f"_p{m}") for m in range(members)]
+    per_row = scored.select(
+        "customerID", "label", "is_test",
+        sum((u * p for u, p in zip(unseen, preds)), F.lit(0.0)).alias("oob_yes"),
+        sum(unseen, F.lit(0.0)).alias("oob_n"),
+        (sum(preds, F.lit(0.0)) / F.lit(float(members))).alias("share_yes"))
     oob = per_row.filter(~F.col("is_test") & (F.col("oob_n") > 0)).agg(
         F.count(F.lit(1)).alias("oob_rows"),
         F.avg(((F.col("oob_yes") / F.col("oob_n") > 0.5).cast("int") == F.col("label")).cast("double"))
