@@ -111,3 +111,48 @@ def box_stats(pairs: DataFrame, value: str, by: list[str]) -> DataFrame:
         *by, "n", "lower_whisker", "lower_hinge", "median", "upper_hinge", "upper_whisker",
         (F.col("median") - notch).alias("notch_low"), (F.col("median") + notch).alias("notch_high"),
         F.col("_n_out0").alias("n_outliers"))
+
+
+def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """(column_name, n_missing, has_missing) for every column, counted in one pass."""
+    columns = columns or df.columns
+    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    long = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing")) for c in columns])).alias("x"))
+    return long.select("x.*").withColumn("has_missing", F.col("n_missing") > 0)
+
+
+def describe_categorical(df: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
+    """Count, number of distinct levels, the most frequent level and its frequency per column and group.
+
+    Ties for the top level go to the smaller level text.
+    """
+    by = by or []
+    long = df.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns
+    ])).alias("x")).select(*by, "x.column_name", "x.level").filter(F.col("level").isNotNull())
+    freq = long.groupBy(*by, "column_name", "level").agg(F.count(F.lit(1)).alias("f"))
+    return freq.groupBy(*by, "column_name").agg(
+        F.sum("f").alias("count"), F.count(F.lit(1)).alias("unique"),
+        F.min_by(F.struct(F.col("f"), F.col("level")), F.struct(-F.col("f"), F.col("level"))).alias("_top")) \
+        .select(*by, "column_name", "count", "unique", F.col("_top.level").alias("top"),
+                F.col("_top.f").alias("freq"))
+
+
+def profile_table(df: DataFrame) -> DataFrame:
+    """Per column: type, non-null count, missing count, distinct count, and min and max as text."""
+    types = dict(df.dtypes)
+    aggs = []
+    for c in df.columns:
+        aggs += [F.count(c).alias(f"n_{c}"), F.count_if(F.col(c).isNull()).alias(f"m_{c}"),
+                 F.count_distinct(c).alias(f"d_{c}")]
+        if not types[c].startswith(("array", "map", "struct")):
+            aggs += [F.min(c).cast("string").alias(f"lo_{c}"), F.max(c).cast("string").alias(f"hi_{c}")]
+        else:
+            aggs += [F.lit(None).cast("string").alias(f"lo_{c}"), F.lit(None).cast("string").alias(f"hi_{c}")]
+    wide = df.agg(*aggs)
+    long = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("type"), F.col(f"n_{c}").alias("n"),
+                 F.col(f"m_{c}").alias("n_missing"), F.col(f"d_{c}").alias("n_distinct"),
+                 F.col(f"lo_{c}").alias("min"), F.col(f"hi_{c}").alias("max")) for c in df.columns])).alias("x"))
+    return long.select("x.*")

@@ -24,6 +24,30 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "inner",
     return df.join(side, on, how)
 
 
+def find_one(df: DataFrame, predicate: Column, order: list) -> DataFrame:
+    """The first row matching ``predicate`` in ``order`` (a top-1, never a full sort)."""
+    return df.filter(predicate).orderBy(*order).limit(1)
+
+
+def where_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Case-insensitive SQL wildcard match (``%`` and ``_``)."""
+    return df.filter(F.col(col).ilike(pattern))
+
+
+def attach(df: DataFrame, other: DataFrame, key: list[str]) -> DataFrame:
+    """Put two frames side by side on a key (full outer), instead of by row position."""
+    return df.join(other, key, "full")
+
+
+def stack_labelled(frames: dict[str, DataFrame], label: str = "source") -> DataFrame:
+    """Concatenate frames, keeping duplicates, with a column naming each row's source."""
+    out = None
+    for name, frame in frames.items():
+        part = frame.withColumn(label, F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def level_counts(df: DataFrame, columns: list[str], total: int | None = None) -> DataFrame:
     """(column_name, level, n, share) for every level of each column, levels as text.
 

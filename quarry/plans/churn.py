@@ -284,6 +284,30 @@ def churn_gd_logistic(spark: SparkSession, folder: str, rate: float = 0.5, epoch
     return spark.createDataFrame(out, "epoch int, loss double, w1 double, w2 double, b double")
 
 
+CATEGORICAL = ["gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService",
+               "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies",
+               "Contract", "PaperlessBilling", "PaymentMethod"]
+
+
+def subscriber_level_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, distinct levels, most frequent level and its frequency of each text column, per churn class."""
+    from quarry.operators.profile import describe_categorical
+    return describe_categorical(read_table(spark, folder, "subscribers"), CATEGORICAL, ["Churn"])
+
+
+SUBSCRIBER_LEVEL_SUMMARY_SQL = "\nUNION ALL\n".join(f"""
+SELECT Churn, '{c}' AS column_name, sum(f) AS count, count(*) AS "unique",
+       arg_min(level, struct_pack(nf := -f, level := level)) AS top, max(f) AS freq
+FROM (SELECT Churn, {c} AS level, count(*) AS f FROM subscribers WHERE {c} IS NOT NULL GROUP BY ALL)
+GROUP BY Churn""" for c in CATEGORICAL)
+
+
+def subscriber_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, non-null, missing and distinct counts, and min and max of every subscriber column."""
+    from quarry.operators.profile import profile_table
+    return profile_table(read_table(spark, folder, "subscribers"))
+
+
 def subscriber_means_by_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of each numeric subscriber column for churners and non-churners."""
     s = read_table(spark, folder, "subscribers")

@@ -268,6 +268,31 @@ def charges_holdout_ols(spark: SparkSession, folder: str, test_size: float = 0.2
                                          (_y() - pred).alias("error"))
 
 
+def regression_errors(df: DataFrame, y: str, pred: str) -> DataFrame:
+    """MAE, MSE and R squared (1 - SSE/SST about the mean of y) of predictions, in one aggregate."""
+    e = F.col(y) - F.col(pred)
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"),
+               F.sum(e * e).alias("_sse"), (F.var_pop(y) * F.count(y)).alias("_sst"))
+    return r.select("n", "mae", "mse", (1 - F.col("_sse") / F.col("_sst")).alias("r2"))
+
+
+def charges_holdout_metrics(spark: SparkSession, folder: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Held-out error of the full model: MAE, MSE and R squared on the test rows."""
+    return regression_errors(charges_holdout_ols(spark, folder, test_size, seed), "charges", "prediction")
+
+
+def policyholder_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing-value count and flag for every policyholder column."""
+    from quarry.operators.profile import null_counts
+    return null_counts(read_table(spark, folder, "policyholders"))
+
+
+POLICYHOLDER_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+    f"count(*) FILTER (WHERE {c} IS NULL) > 0 AS has_missing FROM policyholders"
+    for c in ["policy_id", "age", "sex", "bmi", "children", "smoker", "region", "charges"])
+
+
 def charges_saved_model_score(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit charges on age with MLlib, save the model, reload it and score every policyholder."""
     from pyspark.ml import Pipeline, PipelineModel

@@ -313,6 +313,14 @@ def leaderboard(vectors: DataFrame, seed: int = 42) -> DataFrame:
                                        F.max("mean_accuracy").alias("best_score"))
 
 
+def knn_out_of_fold(vectors: DataFrame, k: int = 5) -> DataFrame:
+    """Out-of-fold predictions: each row labelled by its k nearest rows of the other four folds."""
+    f = folds(vectors, 5)
+    neigh = nearest(_as_knn(f), _as_knn(f), k, exclude_same_fold=True)
+    pred = vote(neigh, [k]).select(F.col("q_id").alias("vec_id"), "predicted")
+    return f.select("vec_id", "label", "fold").join(pred, "vec_id", "left")
+
+
 def knn_random_search(vectors: DataFrame, n_iter: int = 5, seed: int = 42) -> DataFrame:
     values = sample_grid(list(range(1, 21)), n_iter, seed)
     return knn_grid(vectors, values)
