@@ -107,28 +107,39 @@ def correlation_distance(mom: dict[str, np.ndarray]) -> tuple[np.ndarray, np.nda
 
 
 def average_linkage(names: list[str], dist: np.ndarray) -> list[tuple]:
-    """Average-linkage merges; clusters are named by their smallest member, ties by the smaller pair."""
-    clusters = {nm: [i] for i, nm in enumerate(names)}
-    d = {}
-    keys = sorted(clusters)
-    for i, a in enumerate(keys):
-        for b in keys[i + 1:]:
-            d[(a, b)] = float(dist[names.index(a), names.index(b)])
+    """Average-linkage merges; clusters are named by their smallest member, ties by the smaller pair.
+
+    Works on the S x S matrix with the size-weighted (Lance-Williams) update, so
+    each merge costs O(S) vector work: the matrix is the aggregate, never the rows.
+    """
+    order = sorted(range(len(names)), key=lambda i: names[i])
+    label = [names[i] for i in order]            # index order is name order
+    d = np.array(dist, dtype=float)[np.ix_(order, order)]
+    s = len(label)
+    np.fill_diagonal(d, np.inf)
+    d[np.tril_indices(s)] = np.inf                # keep the upper triangle: i < j
+    size = np.ones(s)
+    alive = np.ones(s, dtype=bool)
+    full = np.array(dist, dtype=float)[np.ix_(order, order)]
     merges = []
-    step = 0
-    while len(clusters) > 1:
-        (a, b), h = min(d.items(), key=lambda kv: (kv[1], kv[0]))
-        step += 1
-        new = min(a, b)
-        members = clusters[a] + clusters[b]
-        merges.append((step, a, b, h, len(members)))
-        del clusters[a], clusters[b]
-        d = {k: v for k, v in d.items() if a not in k and b not in k}
-        for c, cm in clusters.items():
-            tot = sum(dist[i, j] for i in members for j in cm)
-            key = (min(new, c), max(new, c))
-            d[key] = float(tot / (len(members) * len(cm)))
-        clusters[new] = members
+    for step in range(1, s):
+        flat = int(np.argmin(d))                  # first minimum in row-major order: smallest (i, j)
+        i, j = divmod(flat, s)
+        h = float(d[i, j])
+        merges.append((step, label[i], label[j], h, int(size[i] + size[j])))
+        merged = (size[i] * full[i] + size[j] * full[j]) / (size[i] + size[j])
+        size[i] += size[j]
+        alive[j] = False
+        full[i, :] = merged
+        full[:, i] = merged
+        full[i, i] = 0.0
+        d[j, :] = np.inf
+        d[:, j] = np.inf
+        for k in np.nonzero(alive)[0]:
+            if k == i:
+                continue
+            a, b = (k, i) if k < i else (i, k)
+            d[a, b] = merged[k]
     return merges
 
 
