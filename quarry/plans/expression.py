@@ -311,3 +311,15 @@ def tissue_knn_crossval(spark: SparkSession, folder: str) -> DataFrame:
         out.append((t, n, prec, rec, f1, acc))
     return spark.createDataFrame(out, "tissue string, n bigint, precision double, recall double, f1 double, "
                                       "accuracy double")
+
+
+SAMPLE_CORRELATION_DISTANCE_SQL = """
+WITH sd AS (SELECT probe_id, stddev_samp(log2(value)) AS sd FROM expression WHERE value > 0
+            GROUP BY probe_id HAVING count(*) >= 2),
+keep AS (SELECT probe_id FROM sd WHERE sd > (SELECT 2 * median(sd) FROM sd)),
+v AS (SELECT e.probe_id, e.sample_id, log2(e.value) AS y FROM expression e
+      JOIN keep USING (probe_id) JOIN samples s USING (sample_id) WHERE e.value > 0)
+SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, count(*) AS n_probes, 1 - corr(a.y, b.y) AS distance
+FROM v a JOIN v b ON a.probe_id = b.probe_id AND a.sample_id < b.sample_id
+GROUP BY a.sample_id, b.sample_id
+"""

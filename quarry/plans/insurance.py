@@ -601,3 +601,63 @@ def read_policyholders_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from quarry.sources.tables import read_csv
     return read_csv(spark, path, POLICYHOLDER_SCHEMA, sep=";", header=True, mode="FAILFAST", null_value="")
+
+
+# epochs of full-batch descent unrolled by a recursive query over the second moments
+CHARGES_GD_LINEAR_SQL = """
+WITH RECURSIVE b AS (
+  SELECT min(age)::DOUBLE a0, max(age)::DOUBLE a1, min(bmi) b0, max(bmi) b1, min(charges) c0, max(charges) c1
+  FROM policyholders WHERE bmi IS NOT NULL),
+s AS (SELECT (age - a0) / (a1 - a0) AS x1, (bmi - b0) / (b1 - b0) AS x2, (charges - c0) / (c1 - c0) AS y
+      FROM policyholders, b WHERE bmi IS NOT NULL),
+m AS (SELECT count(*)::DOUBLE AS n, sum(x1) AS s1, sum(x2) AS s2, sum(y) AS sy, sum(x1 * x1) AS s11,
+             sum(x1 * x2) AS s12, sum(x2 * x2) AS s22, sum(x1 * y) AS s1y, sum(x2 * y) AS s2y, sum(y * y) AS syy
+      FROM s),
+g(epoch, cost, w1, w2, b, stop) AS (
+  SELECT 0, NULL::DOUBLE, 1.0::DOUBLE, 1.0::DOUBLE, 0.0::DOUBLE, false
+  UNION ALL
+  SELECT g.epoch + 1,
+         (m.syy - 2 * (g.w1 * m.s1y + g.w2 * m.s2y + g.b * m.sy)
+          + g.w1 * g.w1 * m.s11 + g.w2 * g.w2 * m.s22 + g.b * g.b * m.n
+          + 2 * (g.w1 * g.w2 * m.s12 + g.w1 * g.b * m.s1 + g.w2 * g.b * m.s2)) / m.n,
+         g.w1 - 0.01 * (-(2 / m.n) * (m.s1y - (g.w1 * m.s11 + g.w2 * m.s12 + g.b * m.s1))),
+         g.w2 - 0.01 * (-(2 / m.n) * (m.s2y - (g.w1 * m.s12 + g.w2 * m.s22 + g.b * m.s2))),
+         g.b - 0.01 * (-(2 / m.n) * (m.sy - (g.w1 * m.s1 + g.w2 * m.s2 + g.b * m.n))),
+         g.cost IS NOT NULL AND abs((m.syy - 2 * (g.w1 * m.s1y + g.w2 * m.s2y + g.b * m.sy)
+          + g.w1 * g.w1 * m.s11 + g.w2 * g.w2 * m.s22 + g.b * g.b * m.n
+          + 2 * (g.w1 * g.w2 * m.s12 + g.w1 * g.b * m.s1 + g.w2 * g.b * m.s2)) / m.n - g.cost) < 1e-12
+  FROM g, m WHERE g.epoch < 500 AND NOT g.stop)
+SELECT CAST(epoch AS INTEGER) AS epoch, cost, w1, w2, b FROM g WHERE epoch >= 1
+"""
+
+
+def _box_sql() -> str:
+    factors = {"sex": "sex", "smoker": "smoker", "region": "region", "children": "CAST(children AS VARCHAR)",
+               "age_band": "CASE WHEN age < 31 THEN 'young_adult' WHEN age < 45 THEN 'middle_age' "
+                           "WHEN age >= 45 THEN 'elderly' END"}
+    pairs = " UNION ALL ".join(f"SELECT '{f}' AS factor, {e} AS level, charges AS v FROM policyholders"
+                               for f, e in factors.items())
+    return f"""
+WITH p AS ({pairs}),
+r AS (SELECT factor, level, v, row_number() OVER (PARTITION BY factor, level ORDER BY v) AS i,
+             count(*) OVER (PARTITION BY factor, level) AS n FROM p WHERE v IS NOT NULL),
+d AS (SELECT DISTINCT factor, level, n, floor((n + 3) / 2) / 2 AS n4 FROM r),
+h AS (SELECT d.factor, d.level, d.n,
+        (SELECT (min(v) FILTER (WHERE i = floor(d.n4)) + min(v) FILTER (WHERE i = ceil(d.n4))) / 2
+         FROM r WHERE r.factor = d.factor AND r.level = d.level) AS lh,
+        (SELECT (min(v) FILTER (WHERE i = floor((d.n + 1) / 2)) + min(v) FILTER (WHERE i = ceil((d.n + 1) / 2))) / 2
+         FROM r WHERE r.factor = d.factor AND r.level = d.level) AS med,
+        (SELECT (min(v) FILTER (WHERE i = floor(d.n + 1 - d.n4)) + min(v) FILTER (WHERE i = ceil(d.n + 1 - d.n4))) / 2
+         FROM r WHERE r.factor = d.factor AND r.level = d.level) AS uh
+      FROM d)
+SELECT h.factor, h.level, h.n,
+       min(r.v) FILTER (WHERE r.v >= h.lh - 1.5 * (h.uh - h.lh)) AS lower_whisker, h.lh AS lower_hinge,
+       h.med AS median, h.uh AS upper_hinge, max(r.v) FILTER (WHERE r.v <= h.uh + 1.5 * (h.uh - h.lh)) AS upper_whisker,
+       h.med - 1.58 * (h.uh - h.lh) / sqrt(h.n) AS notch_low, h.med + 1.58 * (h.uh - h.lh) / sqrt(h.n) AS notch_high,
+       count(*) FILTER (WHERE r.v < h.lh - 1.5 * (h.uh - h.lh) OR r.v > h.uh + 1.5 * (h.uh - h.lh)) AS n_outliers
+FROM h JOIN r ON r.factor = h.factor AND r.level = h.level
+GROUP BY h.factor, h.level, h.n, h.lh, h.med, h.uh
+"""
+
+
+CHARGES_BOX_STATS_SQL = _box_sql()

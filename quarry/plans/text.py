@@ -70,6 +70,30 @@ def text_toxicity_classifier(spark: SparkSession, folder: str) -> DataFrame:
                        F.when(b > a, F.lit(1)).otherwise(F.lit(0)).alias("predicted"), p1.alias("p_toxic"))
 
 
+TEXT_TOXICITY_CLASSIFIER_SQL = r"""
+WITH d AS (SELECT d.doc_id, d.text, l.toxic FROM documents d JOIN labels l USING (doc_id)
+           WHERE l.toxic IS NOT NULL AND d.text IS NOT NULL),
+t AS (SELECT doc_id, toxic, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM d),
+c AS (SELECT doc_id, toxic, term, count(*) AS n FROM t GROUP BY ALL),
+tr AS (SELECT * FROM c WHERE doc_id % 5 <> 0),
+vs AS (SELECT count(DISTINCT term) AS v FROM tr),
+tot AS (SELECT toxic, sum(n) AS total FROM tr GROUP BY toxic),
+pri AS (SELECT toxic, count(*) AS k FROM d WHERE doc_id % 5 <> 0 GROUP BY toxic),
+tc AS (SELECT term, toxic, sum(n) AS tc FROM tr GROUP BY ALL),
+lp AS (SELECT v.term, p.toxic, ln((coalesce(tc.tc, 0) + 1) / (tot.total + vs.v)) AS lp
+       FROM (SELECT DISTINCT term FROM tr) v CROSS JOIN pri p JOIN tot ON tot.toxic = p.toxic CROSS JOIN vs
+       LEFT JOIN tc ON tc.term = v.term AND tc.toxic = p.toxic),
+s AS (SELECT q.doc_id, p.toxic AS cls,
+             ln(p.k / (SELECT sum(k) FROM pri)) + coalesce((SELECT sum(c.n * lp.lp) FROM c JOIN lp ON lp.term = c.term
+                                                           AND lp.toxic = p.toxic WHERE c.doc_id = q.doc_id), 0) AS s
+      FROM (SELECT doc_id FROM d WHERE doc_id % 5 = 0) q CROSS JOIN pri p),
+w AS (SELECT doc_id, max(s) FILTER (WHERE cls = 0) AS s0, max(s) FILTER (WHERE cls = 1) AS s1 FROM s GROUP BY doc_id)
+SELECT w.doc_id, CAST(d.toxic AS INTEGER) AS toxic, CASE WHEN s1 > s0 THEN 1 ELSE 0 END AS predicted,
+       1 / (1 + exp(s0 - s1)) AS p_toxic
+FROM w JOIN d USING (doc_id)
+"""
+
+
 def binary_metrics(df: DataFrame, y: str, p: str, threshold: float = 0.5) -> DataFrame:
     """Accuracy, precision, recall, F1 (class 1), clipped log loss, MAE and MSE in one aggregate."""
     yc, pc = F.col(y).cast("double"), F.col(p).cast("double")
