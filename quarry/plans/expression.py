@@ -323,3 +323,29 @@ SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, count(*) AS n_probes, 1
 FROM v a JOIN v b ON a.probe_id = b.probe_id AND a.sample_id < b.sample_id
 GROUP BY a.sample_id, b.sample_id
 """
+
+TISSUE_KNN_CROSSVAL_SQL = """
+WITH sd AS (SELECT probe_id, stddev_samp(log2(value)) AS sd FROM expression WHERE value > 0
+            GROUP BY probe_id HAVING count(*) >= 2),
+keep AS (SELECT probe_id FROM sd WHERE sd > (SELECT 2 * median(sd) FROM sd)),
+grid AS (SELECT s.sample_id, k.probe_id FROM samples s CROSS JOIN keep k),
+m AS (SELECT g.sample_id, g.probe_id, coalesce(max(CASE WHEN e.value > 0 THEN log2(e.value) END), 0) AS y
+      FROM grid g LEFT JOIN expression e ON e.sample_id = g.sample_id AND e.probe_id = g.probe_id GROUP BY ALL),
+f AS (SELECT sample_id, tissue, (row_number() OVER (PARTITION BY tissue ORDER BY sample_id) - 1) % 10 AS fold
+      FROM samples),
+d AS (SELECT a.sample_id AS a, b.sample_id AS b, sum((a.y - b.y) * (a.y - b.y)) AS d2
+      FROM m a JOIN m b ON a.probe_id = b.probe_id AND a.sample_id <> b.sample_id GROUP BY ALL),
+c AS (SELECT d.a, fb.tissue AS t, d.d2, d.b FROM d JOIN f fa ON fa.sample_id = d.a JOIN f fb ON fb.sample_id = d.b
+      WHERE fa.fold <> fb.fold),
+p AS (SELECT a, arg_min(t, struct_pack(d2 := d2, b := b)) AS pred FROM c GROUP BY a),
+j AS (SELECT f.sample_id, f.tissue, p.pred FROM f LEFT JOIN p ON p.a = f.sample_id),
+acc AS (SELECT avg(CASE WHEN pred = tissue THEN 1.0 ELSE 0.0 END) AS accuracy FROM j),
+per AS (SELECT t.tissue, (SELECT count(*) FROM j WHERE j.tissue = t.tissue) AS n,
+               (SELECT count(*) FROM j WHERE j.tissue = t.tissue AND j.pred = t.tissue) AS tp,
+               (SELECT count(*) FROM j WHERE j.pred = t.tissue) AS pp
+        FROM (SELECT DISTINCT tissue FROM samples) t),
+sc AS (SELECT tissue, n, coalesce(tp / nullif(pp, 0), 0) AS precision, coalesce(tp / nullif(n, 0), 0) AS recall FROM per)
+SELECT tissue, n, precision, recall,
+       coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, (SELECT accuracy FROM acc) AS accuracy
+FROM sc
+"""
