@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
 _FPMIN = 1e-300
 
 

@@ -129,7 +129,6 @@ def predict(df: DataFrame, features: str, layers, output: str, keep: list[str])
     """Class probabilities per row, computed in Arrow batches on the executors."""
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast(layers)
-    k = 1 if output == "sigmoid" else layers[-1][0].shape[1]
 
     def score(it):
         for pdf in it:
@@ -142,5 +141,4 @@ def predict(df: DataFrame, features: str, layers, output: str, keep: list[str])
             yield out
 
     schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keep) + ", probs array<double>"
-    del k
     return df.select(*keep, features).mapInPandas(score, schema)

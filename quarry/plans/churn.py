@@ -27,7 +27,6 @@ from quarry.sources.tables import read_table
 YES_NO = ["Partner", "Dependents", "PhoneService", "MultipleLines", "OnlineSecurity", "OnlineBackup",
           "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies", "PaperlessBilling"]
 ONE_HOT = ["InternetService", "Contract", "PaymentMethod"]
-SCALED = ["tenure", "MonthlyCharges", "TotalCharges"]
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 

@@ -18,7 +18,6 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.keys import md5_unit
 from quarry.operators import neural
 from quarry.operators.neighbours import nearest, vote
 from quarry.operators.ordering import kfold_assign
@@ -330,5 +329,3 @@ def model_leaderboard(spark: SparkSession, folder: str, seed: int = 42) -> DataF
     """Grid search of several model families on shared class-balanced folds."""
     return leaderboard(usable_embeddings(spark, folder), seed)
 
-
-__all__ = ["md5_unit"]

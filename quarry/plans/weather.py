@@ -19,7 +19,7 @@ from quarry.operators.relational import join_lookup
 from quarry.session import scratch_path
 from quarry.sources.payloads import OBSERVATION_COLUMNS, flatten_observations, parse_payloads, quarantine
 from quarry.sources.tables import (append_table, create_table, read_csv, read_table, replace_table, stamp,
-                                   table_path, write_csv)
+                                   write_csv)
 from quarry.streaming.ingest import run_ingest
 
 CITY_SCHEMA = StructType([
