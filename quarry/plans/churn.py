@@ -86,7 +86,8 @@ SELECT Churn, n, (SELECT min(n) FROM c)::DOUBLE / (SELECT max(n) FROM c) AS rati
 def churn_stratified_split(spark: SparkSession, folder: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Test flag per subscriber; test rows drawn per churn class, fixed by the seed."""
     s = read_table(spark, folder, "subscribers")
-    return stratified_test_flags(s.select("customerID", "Churn"), "customerID", "Churn", test_size, seed)
+    flags = stratified_test_flags(s.select("customerID", "Churn"), "customerID", "Churn", test_size, seed)
+    return flags.select("customerID", "Churn", "is_test")
 
 
 def churn_features(subscribers: DataFrame) -> DataFrame:
