@@ -308,6 +308,20 @@ def subscriber_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_table(read_table(spark, folder, "subscribers"))
 
 
+SUBSCRIBER_COLUMNS = {"customerID": "string", "gender": "string", "SeniorCitizen": "int", "Partner": "string",
+                      "Dependents": "string", "tenure": "int", "PhoneService": "string", "MultipleLines": "string",
+                      "InternetService": "string", "OnlineSecurity": "string", "OnlineBackup": "string",
+                      "DeviceProtection": "string", "TechSupport": "string", "StreamingTV": "string",
+                      "StreamingMovies": "string", "Contract": "string", "PaperlessBilling": "string",
+                      "PaymentMethod": "string", "MonthlyCharges": "double", "TotalCharges": "string",
+                      "Churn": "string"}
+
+SUBSCRIBER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, '{t}' AS type, count("{c}") AS n, count(*) - count("{c}") AS n_missing,
+       count(DISTINCT "{c}") AS n_distinct, CAST(min("{c}") AS VARCHAR) AS min, CAST(max("{c}") AS VARCHAR) AS max
+FROM subscribers""" for c, t in SUBSCRIBER_COLUMNS.items())
+
+
 def subscriber_means_by_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of each numeric subscriber column for churners and non-churners."""
     s = read_table(spark, folder, "subscribers")
