@@ -234,7 +234,7 @@ def kmeans_elbow(vectors: DataFrame, ks=range(1, 10), seed: int = 42) -> DataFra
             rows.append((1, float(total)))
             continue
         sse = kmeans_assign(cached, k, seed).agg(F.sum(F.col("distance") ** 2)).first()[0]
-        rows.append((k, float(min(sse, total))))
+        rows.append((k, float(sse)))
     cached.unpersist()
     return spark.createDataFrame(rows, "k int, sse double")
 
