@@ -101,10 +101,9 @@ def box_stats(pairs: DataFrame, value: str, by: list[str]) -> DataFrame:
     agg = joined.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("upper_whisker"))
+        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("upper_whisker"),
+        F.count_if((v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))).alias("_n_out0"))
     out = wide.join(agg, by, "inner")
-    out = out.join(joined.groupBy(*by).agg(F.count_if(
-        (v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))).alias("_n_out0")), by, "inner")
     iqr = F.col("upper_hinge") - F.col("lower_hinge")
     notch = F.lit(1.58) * iqr / F.sqrt(F.col("n"))
     return out.select(
