@@ -7,6 +7,7 @@ the sequential ANOVA cost two scans of the table, not one per model.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -398,7 +399,8 @@ def charges_gd_minibatch(spark: SparkSession, folder: str, rate: float = 0.05, e
             F.sum(F.col("x1") * F.col("x1")).alias("x1x1"), F.sum(F.col("x1") * F.col("x2")).alias("x1x2"),
             F.sum(F.col("x2") * F.col("x2")).alias("x2x2"), F.sum(F.col("x1") * F.col("y")).alias("x1y"),
             F.sum(F.col("x2") * F.col("y")).alias("x2y"), F.sum(F.col("y") * F.col("y")).alias("yy")).collect()
-        order = sorted(per, key=lambda r: (math.sin(epoch * 7919 + r["batch"] * 104729), r["batch"]))
+        # batches are visited in a seeded order that changes every epoch
+        order = sorted(per, key=lambda r: hashlib.md5(f"{seed}:{epoch}:{r['batch']}".encode()).hexdigest())
         total_cost = 0.0
         for r in order:
             M = np.array([[r["x1x1"], r["x1x2"], r["x1"]], [r["x1x2"], r["x2x2"], r["x2"]],
