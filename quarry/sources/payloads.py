@@ -95,6 +95,20 @@ def flatten_observations(parsed: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def read_payload_files(spark, path: str) -> DataFrame:
+    """Responses landed as JSON-lines files, read with the declared schema.
+
+    Lines that are not valid JSON keep their raw text in ``_corrupt`` instead of
+    failing the read; they classify as ``invalid_json`` in ``parse_payloads``-style
+    checks.
+    """
+    schema = StructType(BODY_SCHEMA.fields + [StructField("_corrupt", StringType())])
+    return (spark.read.schema(schema)
+                 .option("mode", "PERMISSIVE")
+                 .option("columnNameOfCorruptRecord", "_corrupt")
+                 .json(path))
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Rows that are not observations, with their id and reason."""
     return parsed.filter(F.col("reason").isNotNull()).select("payload_id", "landed_at", "source_file", "reason")

@@ -55,6 +55,20 @@ def test_export_lands_under_run_stamp(spark, data_dir, scratch):
     assert back.columns == rows.columns
 
 
+def test_json_lines_with_a_truncated_line(spark, data_dir, scratch):
+    from quarry.sources.payloads import read_payload_files
+    folder = os.path.join(data_dir, "sf0.001")
+    bodies = [r["body"] for r in spark.read.parquet(f"{folder}/weather_payloads.parquet").limit(20).collect()]
+    path = os.path.join(scratch, "landed.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        for b in bodies:
+            fh.write(b.replace("\n", " ") + "\n")
+        fh.write('{"name": "Cut off", "main": {"temp": 28\n')  # made-up truncated delivery
+    rows = read_payload_files(spark, path).cache()  # queries on the corrupt column alone need a cached scan
+    assert rows.count() == len(bodies) + 1
+    assert rows.filter(F.col("_corrupt").isNotNull()).count() >= 1
+
+
 def test_books_split_into_valid_and_quarantine(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.01")
     valid, quarantine = os.path.join(scratch, "v"), os.path.join(scratch, "q")
