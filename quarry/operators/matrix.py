@@ -45,10 +45,11 @@ def bh_adjust(df: DataFrame, p: str, key: str, name: str = "adj_p", partitions:
 
 def sample_matrix(long: DataFrame, feature: str, sample: str, value: str, samples: list[str]) -> DataFrame:
     """One row per feature with its values as an array in ``samples`` order (NULL where missing)."""
-    idx = {s: i for i, s in enumerate(samples)}
-    mapping = F.create_map(*[x for s, i in idx.items() for x in (F.lit(s), F.lit(i))])
-    return (long.select(feature, mapping[F.col(sample)].alias("_i"), F.col(value).cast("double").alias("_v"))
-                .filter(F.col("_i").isNotNull())
+    spark = long.sparkSession
+    # one row per sample: the sample axis is the small one, so the index is broadcast
+    index = spark.createDataFrame([(s, i) for i, s in enumerate(samples)], f"{sample} string, _i int")
+    return (long.select(feature, sample, F.col(value).cast("double").alias("_v"))
+                .join(F.broadcast(index), sample, "inner")
                 .groupBy(feature)
                 .agg(F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_m"))
                 .select(feature, F.transform(F.sequence(F.lit(0), F.lit(len(samples) - 1)),
