@@ -227,14 +227,17 @@ def kmeans_elbow(vectors: DataFrame, ks=range(1, 10), seed: int = 42) -> DataFra
     spark = vectors.sparkSession
     ex = vectors.select(F.posexplode("embedding").alias("pos", "x"))
     total = ex.groupBy("pos").agg((F.count("x") * F.var_pop("x")).alias("ss")).agg(F.sum("ss")).first()[0]
-    rows = []
+    import concurrent.futures as cf
     cached = vectors.cache()
-    for k in ks:
+
+    def sse(k):
         if k == 1:
-            rows.append((1, float(total)))
-            continue
-        sse = kmeans_assign(cached, k, seed).agg(F.sum(F.col("distance") ** 2)).first()[0]
-        rows.append((k, float(sse)))
+            return 1, float(total)
+        return k, float(kmeans_assign(cached, k, seed).agg(F.sum(F.col("distance") ** 2)).first()[0])
+
+    # the fits are independent Spark jobs: submit a few at a time
+    with cf.ThreadPoolExecutor(max_workers=4) as pool:
+        rows = sorted(pool.map(sse, ks))
     cached.unpersist()
     return spark.createDataFrame(rows, "k int, sse double")
 
