@@ -123,6 +123,26 @@ def test_group_tests(spark, folder, rows):
     assert fl["smoker"]["statistic"] == pytest.approx(stat_f, rel=1e-7)
 
 
+def test_tukey_intervals(spark, folder, rows):
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["region"], []).append(r["charges"])
+    vals = {k: np.array(v) for k, v in groups.items()}
+    n_total, k = sum(len(v) for v in vals.values()), len(vals)
+    mse = sum(((v - v.mean()) ** 2).sum() for v in vals.values()) / (n_total - k)
+    q = D.qtukey(0.95, k, n_total - k)
+    got = {(r["level_a"], r["level_b"]): r for r in insurance.charges_tukey_hsd(spark, folder).collect()
+           if r["factor"] == "region"}
+    assert len(got) == k * (k - 1) // 2
+    for (a, b), r in got.items():
+        diff = vals[b].mean() - vals[a].mean()
+        se = math.sqrt(mse / 2 * (1 / len(vals[a]) + 1 / len(vals[b])))
+        assert a < b
+        assert r["diff"] == pytest.approx(diff, rel=1e-9)
+        assert r["lwr"] == pytest.approx(diff - q * se, rel=1e-7, abs=1e-6)
+        assert r["p_adj"] == pytest.approx(1 - D.ptukey(abs(diff) / se, k, n_total - k), abs=1e-9)
+
+
 def test_tissue_tests_and_fdr(spark, folder):
     e = [r.asDict() for r in spark.read.parquet(f"{folder}/expression.parquet").collect()]
     tissue = {r["sample_id"]: r["tissue"] for r in spark.read.parquet(f"{folder}/samples.parquet").collect()}
