@@ -167,6 +167,31 @@ def test_tissue_tests_and_fdr(spark, folder):
         assert got[k]["adj_p"] == pytest.approx(min(a, 1.0), rel=1e-6)
 
 
+def test_smoking_fits_match_lstsq(spark, folder):
+    e = [r.asDict() for r in spark.read.parquet(f"{folder}/expression.parquet").collect()]
+    meta = {r["sample_id"]: r for r in spark.read.parquet(f"{folder}/samples.parquet").collect()}
+    per = {}
+    for r in e:
+        s = meta.get(r["sample_id"])
+        if s is None or s["tissue"] != "tumor" or r["value"] is None or r["value"] <= 0:
+            continue
+        per.setdefault(r["probe_id"], []).append((s["individual"], math.log2(r["value"])))
+    got = {r["probe_id"]: r for r in expression.probe_smoking_fits(spark, folder).collect()}
+    checked = 0
+    for pid, obs in per.items():
+        x = np.array([[1.0, ind == "current smoker", ind == "former smoker"] for ind, _ in obs], dtype=float)
+        y = np.array([v for _, v in obs])
+        if len(y) < 4 or x[:, 1].std() == 0 or x[:, 2].std() == 0 or np.linalg.matrix_rank(x) < 3:
+            assert pid not in got
+            continue
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        rss = float(((y - x @ beta) ** 2).sum())
+        assert got[pid]["coef_current"] == pytest.approx(beta[1], rel=1e-7, abs=1e-9)
+        assert got[pid]["sigma"] == pytest.approx(math.sqrt(rss / (len(y) - 3)), rel=1e-6)
+        checked += 1
+    assert checked > 0
+
+
 def test_sample_pca_matches_numpy(spark, folder):
     e = [r.asDict() for r in spark.read.parquet(f"{folder}/expression.parquet").collect()]
     samples = sorted({r["sample_id"] for r in spark.read.parquet(f"{folder}/samples.parquet").collect()})
