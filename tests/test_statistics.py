@@ -143,6 +143,16 @@ def test_tukey_intervals(spark, folder, rows):
         assert r["p_adj"] == pytest.approx(1 - D.ptukey(abs(diff) / se, k, n_total - k), abs=1e-9)
 
 
+def test_shapiro_wilk_separates_normal_from_skewed(spark):
+    rng = np.random.default_rng(11)
+    normal = spark.createDataFrame([(i, float(v)) for i, v in enumerate(rng.normal(size=400))], "k long, v double")
+    skewed = spark.createDataFrame([(i, float(v)) for i, v in enumerate(rng.exponential(size=400))], "k long, v double")
+    a = insurance.shapiro_wilk(normal, "v", "k").first()
+    b = insurance.shapiro_wilk(skewed, "v", "k").first()
+    assert 0.98 < a["statistic"] <= 1.0 and a["p_value"] > 0.01
+    assert b["statistic"] < 0.95 and b["p_value"] < 1e-6
+
+
 def test_tissue_tests_and_fdr(spark, folder):
     e = [r.asDict() for r in spark.read.parquet(f"{folder}/expression.parquet").collect()]
     tissue = {r["sample_id"]: r["tissue"] for r in spark.read.parquet(f"{folder}/samples.parquet").collect()}
