@@ -202,6 +202,19 @@ def test_smoking_fits_match_lstsq(spark, folder):
     assert checked > 0
 
 
+def test_moderated_statistics_are_consistent(spark, folder):
+    from quarry.operators import matrix as M
+    out = [r.asDict() for r in expression.probe_moderated_tests(spark, folder).collect()]
+    d0, s02 = out[0]["d0"], out[0]["s02"]
+    stats = [(r["s2"], r["df_total"] - d0) for r in out]
+    e0, e1 = M.squeeze_prior(stats)
+    assert d0 == pytest.approx(e0, rel=1e-6) and s02 == pytest.approx(e1, rel=1e-6)
+    for r in out:
+        d = r["df_total"] - d0
+        assert r["s2_post"] == pytest.approx((d0 * s02 + d * r["s2"]) / (d0 + d), rel=1e-9)
+        assert abs(r["t"]) > 0 and 0 <= r["p_value"] <= 1 and r["p_value"] <= r["adj_p"] + 1e-12
+
+
 def test_sample_pca_matches_numpy(spark, folder):
     e = [r.asDict() for r in spark.read.parquet(f"{folder}/expression.parquet").collect()]
     samples = sorted({r["sample_id"] for r in spark.read.parquet(f"{folder}/samples.parquet").collect()})
