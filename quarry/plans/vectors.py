@@ -301,14 +301,20 @@ def leaderboard(vectors: DataFrame, seed: int = 42) -> DataFrame:
     nb = cross_val_nb(vectors).first()
     rows.append(("gaussian_nb", "var_smoothing=1e-9", float(nb["mean_accuracy"])))
     v = _vector_frame(f)
+    import concurrent.futures as cf
+
+    def fold_accuracy(job):
+        trees, k = job
+        model = RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees,
+                                       featureSubsetStrategy="sqrt", seed=seed).fit(v.filter(F.col("fold") != k))
+        pred = model.transform(v.filter(F.col("fold") == k))
+        return trees, pred.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+
+    grid = [(trees, k) for trees in (10, 30) for k in range(5)]
+    with cf.ThreadPoolExecutor(max_workers=4) as pool:   # independent fits on the shared folds
+        scores = list(pool.map(fold_accuracy, grid))
     for trees in (10, 30):
-        accs = []
-        for k in range(5):
-            model = RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees,
-                                           featureSubsetStrategy="sqrt", seed=seed).fit(v.filter(F.col("fold") != k))
-            pred = model.transform(v.filter(F.col("fold") == k))
-            accs.append(pred.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0])
-        rows.append(("random_forest", f"trees={trees}", float(np.mean(accs))))
+        rows.append(("random_forest", f"trees={trees}", float(np.mean([a for t, a in scores if t == trees]))))
     f.unpersist()
     board = spark.createDataFrame(rows, "family string, params string, mean_accuracy double")
     return board.groupBy("family").agg(F.max_by("params", "mean_accuracy").alias("best_params"),
