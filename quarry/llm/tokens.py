@@ -2,13 +2,15 @@
 
 Both kinds of vocabulary cut a text at white space before they merge bytes, so a text's ids
 are the ids of its space-separated pieces in a row.  The tokenizer encodes each piece once
-per worker; after that a piece costs one dictionary lookup.
+per worker; after that a piece costs one dictionary lookup.  A piece of Latin letters alone is one
+word to the vocabulary, so it goes straight to the merge model.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 #: White space around a space forms one token in byte-level vocabularies; such texts are encoded whole.
 WHITE_RUN = re.compile(r"\s \s|\s $")
 #: Pieces that a worker remembers, twice: the current ones and those before them.
-REMEMBERED = 300_000
+REMEMBERED = 450_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,7 +31,15 @@ class Pieces(dict):
 
     def __init__(self, tokenizer: Tokenizer, lead: str):
         super().__init__()
-        self.tokenizer, self.lead, self.older = tokenizer, lead, {}
+        self.tokenizer, self.model, self.lead, self.older = tokenizer, tokenizer.model, lead, {}
+        latin = [c for c in map(chr, range(256)) if c.isalpha()]
+        self.letters = {ord(c): self._word(c) for c in latin}
+        self.mark = self._word(lead + "a").removesuffix(self.letters[ord("a")])
+
+    def _word(self, text: str) -> str:
+        """The form in which the merge model sees a single word."""
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
@@ -37,6 +47,8 @@ class Pieces(dict):
             # Letters and a closing full stop or comma are separate tokens in either vocabulary.
             if piece[-1:] in (".", ",") and piece[-2:-1].isalpha():
                 ids = self[piece[:-1]] + _packed(self.tokenizer, piece[-1])
+            elif piece.isalpha() and max(piece) < "\u0100":
+                ids = _bytes(t.id for t in self.model.tokenize(self.mark + piece.translate(self.letters)))
             else:
                 ids = _packed(self.tokenizer, self.lead + piece)
         if len(self) >= REMEMBERED:
@@ -47,7 +59,11 @@ class Pieces(dict):
 
 
 def _packed(tokenizer: Tokenizer, text: str) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids)
+    return _bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _bytes(ids: Iterable[int]) -> bytes:
+    return b"".join(i.to_bytes(4, "little") for i in ids)
 
 
 class TextEncoder:
