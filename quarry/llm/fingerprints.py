@@ -17,10 +17,10 @@ from quarry.llm.staging import body, documents, shuffle_partitions
 
 #: Longer paragraphs are cut into pieces of so many characters.
 PIECE = 128
-#: Cells of the smallest table: three parts of four.
-CELLS = 12
+#: Cells in each of the three parts of the smallest table.
+SMALLEST = 4
 #: Digests that one table of a long text is meant to hold.
-LOAD = 12
+LOAD = 6
 QUANTILES = 256
 
 
@@ -30,40 +30,52 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
-def _places(digest: Column, part: Column) -> list[Column]:
-    """The digest's cell in each of the three parts of ``part`` cells (a power of two)."""
-    return [j * part + F.shiftrightunsigned(digest, 13 * j).bitwiseAND(part.cast("long") - 1).cast("int") for j in range(3)]
+def _held(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often the expression names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def lookup_table(digests: Column, part: Column) -> Column:
-    """The cells of a table: how many digests each holds (n), and the exclusive or of them (key) and of their hashes (check)."""
-    def cell(place: Column) -> Column:
-        inside = F.filter(digests, lambda d: F.element_at(F.array(*_places(d, part)), (F.floor(place / part) + 1).cast("int")) == place)
-        zero = F.lit(0).cast("long")
-        return F.struct(F.size(inside).alias("n"), F.aggregate(inside, zero, lambda x, d: x.bitwiseXOR(d)).alias("key"),
-                        F.aggregate(inside, zero, lambda x, d: x.bitwiseXOR(F.xxhash64(d))).alias("check"))
+def _entry(n: Column, key: Column, check: Column, part: Column) -> Column:
+    """A digest with its cell in each of the three parts of ``part`` cells (a power of two)."""
+    return F.struct(n.alias("n"), key.alias("key"), check.alias("check"), *[
+        (j * part + F.shiftrightunsigned(key, 13 * j).bitwiseAND(part - 1)).alias(f"place{j}") for j in range(3)])
+
 
-    return F.transform(F.sequence(F.lit(0), 3 * part - 1), cell)
+def _lies_in(entry: Column, place: Column) -> Column:
+    return (entry["place0"] == place) | (entry["place1"] == place) | (entry["place2"] == place)
 
 
-def _difference(first: Column, second: Column) -> Column:
-    return F.zip_with(first, second, lambda a, b: F.struct(
-        (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")))
+def _with(cell: Column, entry: Column, sign: int) -> Column:
+    return F.struct((cell["n"] + entry["n"] if sign > 0 else cell["n"] - entry["n"]).alias("n"),
+                    cell["key"].bitwiseXOR(entry["key"]).alias("key"), cell["check"].bitwiseXOR(entry["check"]).alias("check"))
+
+
+def lookup_table(digests: Column, part: Column) -> Column:
+    """The cells of a table: how many digests each holds (n), and the exclusive or of them (key) and of their hashes (check)."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    empty = F.struct(none.alias("n"), none.alias("key"), none.alias("check"))
+    return _held(F.transform(digests, lambda d: _entry(one, d, F.xxhash64(d), part)), lambda entries: F.transform(
+        F.sequence(none, 3 * part - 1), lambda place: F.aggregate(
+            entries, empty, lambda cell, entry: F.when(_lies_in(entry, place), _with(cell, entry, 1)).otherwise(cell))))
 
 
 def _peeled(table: Column, part: Column) -> Column:
     """How many digests the table of a difference held, or -1 if it can't be emptied."""
+    def single(cell: Column) -> Column:
+        return (F.abs(cell["n"]) == 1) & (cell["check"] == F.xxhash64(cell["key"]))
+
+    def without(state: Column, cell: Column) -> Column:
+        return _held(_entry(cell["n"], cell["key"], cell["check"], part), lambda entry: F.struct(
+            F.transform(state["cells"], lambda c, i: F.when(_lies_in(entry, i), _with(c, entry, -1)).otherwise(c)).alias("cells"),
+            (state["found"] + 1).alias("found"), F.lit(False).alias("stuck")))
+
     def step(state: Column, _: Column) -> Column:
-        single = F.try_element_at(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"]))), F.lit(1))
-        return F.aggregate(F.array(single), state, lambda s, d: F.when(d.isNull(), s).otherwise(F.struct(
-            F.transform(s["cells"], lambda c, i: F.when(
-                F.array_contains(F.array(*_places(d["key"], part)), i),
-                F.struct((c["n"] - d["n"]).alias("n"), c["key"].bitwiseXOR(d["key"]).alias("key"),
-                         c["check"].bitwiseXOR(d["check"]).alias("check"))).otherwise(c)).alias("cells"),
-            (s["found"] + 1).alias("found"))))
-
-    start = F.struct(table.alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), 3 * part), start, step, lambda s: F.when(
+        return F.when(state["stuck"], state).otherwise(_held(
+            F.filter(state["cells"], single), lambda singles: F.when(F.size(singles) > 0, without(state, F.element_at(singles, 1)))
+            .otherwise(F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("stuck")))))
+
+    start = F.struct(table.alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("stuck"))
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), 3 * part), start, step, lambda s: F.when(
         F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), F.lit(-1)).otherwise(s["found"]))
 
 
@@ -73,27 +85,26 @@ def differing_digests(first: Column, second: Column) -> Column:
     Long arrays are dealt over tables of about ``LOAD`` digests by the digest's upper bits, in two
     steps, so the work stays near the length of the arrays.
     """
-    tables = F.ceil((F.size(first) + F.size(second)) / LOAD).cast("int")
-    rough = F.ceil(F.sqrt(F.greatest(tables, F.lit(1)))).cast("int")
-
-    def upper(digest: Column) -> Column:
-        return F.shiftrightunsigned(digest, 40).cast("int")
+    parts = F.array(*[F.lit(SMALLEST << k).cast("long") for k in range(12)])
 
     def recovered(pair: Column) -> Column:
-        def attempt(found: Column, size: Column) -> Column:
-            part = F.expr("4") * F.pow(F.lit(2), size).cast("int")
-            return F.when(found >= 0, found).otherwise(
-                _peeled(_difference(lookup_table(pair["a"], part), lookup_table(pair["b"], part)), part))
+        def attempt(found: Column, part: Column) -> Column:
+            difference = F.zip_with(lookup_table(pair["a"], part), lookup_table(pair["b"], part), lambda a, b: _with(a, b, -1))
+            return F.when(found >= 0, found).otherwise(_peeled(difference, part))
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(11)), F.lit(-1), attempt)
+        return F.aggregate(parts, F.lit(-1), attempt)
 
     def dealt(pair: Column, number: Column, share) -> Column:
-        return F.transform(F.sequence(F.lit(0), number - 1), lambda k: F.struct(
+        return F.transform(F.sequence(F.lit(0).cast("long"), number - 1), lambda k: F.struct(
             F.filter(pair["a"], lambda d: share(d) == k).alias("a"), F.filter(pair["b"], lambda d: share(d) == k).alias("b")))
 
-    whole = F.struct(first.alias("a"), second.alias("b"))
-    return F.aggregate(dealt(whole, rough, lambda d: upper(d) % rough), F.lit(0), lambda total, group: total + F.aggregate(
-        dealt(group, rough, lambda d: F.floor(upper(d) / rough).cast("int") % rough), F.lit(0), lambda sub, pair: sub + recovered(pair)))
+    def total(number: Column) -> Column:
+        whole = F.struct(first.alias("a"), second.alias("b"))
+        return F.aggregate(dealt(whole, number, lambda d: F.shiftrightunsigned(d, 40) % number), F.lit(0), lambda sum_, group: sum_ + F.aggregate(
+            dealt(group, number, lambda d: F.shiftrightunsigned(d, 52) % number), F.lit(0), lambda sub, pair: sub + recovered(pair)))
+
+    tables = (F.size(first) + F.size(second)) / LOAD
+    return _held(F.greatest(F.ceil(F.sqrt(tables)), F.lit(1)).cast("long"), total)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -104,7 +115,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 def fingerprint(digests: Column) -> Column:
     """The text's smallest lookup table in hexadecimal, with the number of digests before it."""
-    cells = lookup_table(digests, F.expr("4"))
+    cells = lookup_table(digests, F.lit(SMALLEST).cast("long"))
     return F.concat_ws("-", F.hex(F.size(digests)), F.array_join(
         F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))), "-"))
 
