@@ -115,6 +115,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
             .join(lowest, "component").select("doc_id", "class_id"))
 
 
+def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
+    """The documents whose id names their near-duplicate class: one of each class, with all its columns.
+
+    Rows that share that id stay together.
+    """
+    classes = near_duplicate_classes(docs, **options)
+    leading = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("leading")).distinct()
+    return docs.join(leading, F.col("doc_id").eqNullSafe(F.col("leading")), "left_semi")
+
+
 def _next_component(labelled: DataFrame) -> DataFrame:
     """For each component in a bucket, a text ``b`` of the next one; buckets of one component are left out."""
     in_bucket = Window.partitionBy("bucket").orderBy("component")

@@ -230,6 +230,12 @@ def _answered(model):
     return run
 
 
+def good_documents(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
+    """The documents that are not above their language's highest perplexity, with all their columns."""
+    rejected = quality_scores(docs, trusted, **options).where("not kept").select("document").distinct()
+    return docs.join(rejected, F.xxhash64(F.col("doc_id"), body()) == F.col("document"), "left_anti")
+
+
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids that reviewers labelled as good and never as bad."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
