@@ -55,4 +55,5 @@ def rounded_mean(values: Column, scale_in: int, digits: int) -> Column:
 def tokens(text: str | Column) -> Column:
     """Lower-cased tokens of two or more word characters, accented words kept whole."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(F.lower(c), F.lit(f"({TOKEN_PATTERN})"), 1)
+    # Lower-casing a whole text would turn a dotted capital I into two characters, and a closing sigma into another letter.
+    return F.regexp_extract_all(F.lower(F.translate(c, "\u0130\u03a3", "i\u03c3")), F.lit(f"({TOKEN_PATTERN})"), 1)

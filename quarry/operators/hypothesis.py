@@ -56,17 +56,19 @@ def anova_oneway(pairs: DataFrame) -> DataFrame:
 
 
 def welch_anova(pairs: DataFrame) -> DataFrame:
-    g = group_moments(pairs).withColumn("w", F.col("n_g") / F.col("var_g"))
+    g = group_moments(pairs).withColumn("w", F.try_divide("n_g", "var_g"))
     sums = g.groupBy("factor").agg(F.sum("w").alias("sw"), (F.sum(F.col("w") * F.col("mean_g")) / F.sum("w"))
                                    .alias("m"), F.count(F.lit(1)).alias("k"))
     per = g.join(sums, "factor").groupBy("factor").agg(
-        F.first("k").alias("k"),
+        F.first("k").alias("k"), F.count("w").alias("weighted"),
         F.sum(F.col("w") * (F.col("mean_g") - F.col("m")) ** 2).alias("_a"),
         F.sum((1 - F.col("w") / F.col("sw")) ** 2 / (F.col("n_g") - 1)).alias("L"))
     k = F.col("k").cast("double")
     a = F.col("_a") / (k - 1)
     stat = a / (1 + 2 * (k - 2) * F.col("L") / (k * k - 1))
     df2 = (k * k - 1) / (3 * F.col("L"))
+    # A level without variance has no weight, and its factor no statistic.
+    stat, df2 = (F.when(F.col("weighted") == F.col("k"), x) for x in (stat, df2))
     out = per.select("factor", stat.alias("statistic"), (k - 1).alias("df1"), df2.alias("df2"))
     return out.withColumn("p_value", D.f_sf_udf("statistic", "df1", "df2"))
 

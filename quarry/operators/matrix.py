@@ -25,7 +25,8 @@ def bh_adjust(df: DataFrame, p: str, key: str, name: str = "adj_p", partitions:
 
     The suffix minimum runs in equal-size position buckets: a running minimum
     inside each bucket (a window partitioned by bucket) plus the minimum of all
-    later buckets from a table with one row per bucket.
+    later buckets from a table with one row per bucket.  Rows without a p-value
+    are kept, do not count, and have no adjusted one.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,7 +41,8 @@ def bh_adjust(df: DataFrame, p: str, key: str, name: str = "adj_p", partitions:
     within = Window.partitionBy("_q_b").orderBy(F.col("_q_i").desc()).rowsBetween(Window.unboundedPreceding, 0)
     out = q.join(F.broadcast(carry), "_q_b").withColumn("_q_run", F.min("_q").over(within))
     adj = F.least(F.coalesce(F.least("_q_run", "_q_carry"), F.col("_q_run")), F.lit(1.0))
-    return out.withColumn(name, adj).drop("_q", "_q_b", "_q_carry", "_q_run", "_q_i")
+    out = out.withColumn(name, adj).drop("_q", "_q_b", "_q_carry", "_q_run", "_q_i")
+    return out.unionByName(df.filter(F.col(p).isNull()).withColumn(name, F.lit(None).cast("double")))
 
 
 def sample_matrix(long: DataFrame, feature: str, sample: str, value: str, samples: list[str]) -> DataFrame:

@@ -6,7 +6,9 @@ the table is range-partitioned on the ordering (the range partitioner samples th
 whole sort key, so a hot leading value is spread over several partitions), each
 partition is sorted, a row's index inside its partition comes from
 ``monotonically_increasing_id``, and partition offsets come from a tiny count
-table that is broadcast (its size is the partition count).
+table that is broadcast (its size is the partition count).  The sorted rows are
+written once and counted from there: a second range partitioning would draw its
+own boundaries, and offsets counted from it would not fit the rows.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.keys import hash64
+from quarry.session import materialize
 
 
 def _cols(cols) -> list[Column]:
@@ -31,6 +34,7 @@ def global_position(df: DataFrame, order, name: str = "position", partitions: in
                 .sortWithinPartitions(*_cols(order))
                 .withColumn("_q_pid", F.spark_partition_id())
                 .withColumn("_q_mid", F.monotonically_increasing_id()))
+    ranged = materialize(ranged, "positions")
     counts = ranged.groupBy("_q_pid").agg(F.count(F.lit(1)).alias("_q_n"))
     offsets = counts.select(
         "_q_pid",

@@ -111,7 +111,7 @@ def two_group_tests(long: DataFrame, group: str, a: str, b: str) -> DataFrame:
     df = F.col("na") + F.col("nb") - 2
     s2 = (ssa + ssb) / df
     se = F.sqrt(s2 * (1 / F.col("na") + 1 / F.col("nb")))
-    return g.select("probe_id", "gene_symbol", (ma - mb).alias("log_fc"), ((ma - mb) / se).alias("t"),
+    return g.select("probe_id", "gene_symbol", (ma - mb).alias("log_fc"), F.try_divide(ma - mb, se).alias("t"),
                     df.cast("double").alias("df"), s2.alias("s2"),
                     (1 / F.col("na") + 1 / F.col("nb")).alias("unscaled"))
 
@@ -158,7 +158,7 @@ def smoking_fits(long: DataFrame) -> DataFrame:
     out = g.select("probe_id", mean["z"].alias("intercept"), (mean["c"] - mean["z"]).alias("coef_current"),
                    (mean["f"] - mean["z"]).alias("coef_former"), sigma.alias("sigma"), df.cast("int").alias("df"),
                    unscaled.alias("unscaled"))
-    return out.withColumn("t_current", F.col("coef_current") / (F.col("sigma") * F.sqrt("unscaled")))
+    return out.withColumn("t_current", F.try_divide(F.col("coef_current"), F.col("sigma") * F.sqrt("unscaled")))
 
 
 def probe_smoking_fits(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +179,7 @@ def moderate(tests: DataFrame, coef: str, s2: str, df: str, unscaled: str) -> Da
         total = F.lit(float(d0)) + F.col(df)
     out = tests.withColumns({"s2_post": post, "df_total": total.cast("double"), "d0": F.lit(float(d0)),
                              "s02": F.lit(float(s02))})
-    out = out.withColumn("mod_t", F.col(coef) / F.sqrt(F.col("s2_post") * F.col(unscaled)))
+    out = out.withColumn("mod_t", F.try_divide(F.col(coef), F.sqrt(F.col("s2_post") * F.col(unscaled))))
     return out.withColumn("mod_p", D.t_two_sided_udf("mod_t", "df_total"))
 
 

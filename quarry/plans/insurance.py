@@ -240,12 +240,11 @@ def shapiro_wilk(df: DataFrame, value: str, key: str) -> DataFrame:
     sg = math.exp(-0.4803 - 0.082676 * lu + 0.0030302 * lu ** 2)
     z = (math.log(1 - w) - mu) / sg
     out = spark.createDataFrame([(n, float(w), float(z))], "n bigint, statistic double, _z double")
-    p = F.when(F.col("n") <= 5000, F.lit(1.0) - D.norm_cdf_udf("_z"))
-    return out.select("n", "statistic", p.alias("p_value"))
+    return out.select("n", "statistic", (F.lit(1.0) - D.norm_cdf_udf("_z")).alias("p_value"))
 
 
 def residual_normality_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Shapiro-Wilk statistic and p-value of the selected model's residuals (p-value for n <= 5000)."""
+    """Shapiro-Wilk statistic and p-value of the selected model's residuals; beyond 5,000 rows the p-value extends its approximation."""
     res, _ = selected_residuals(spark, folder)
     return shapiro_wilk(res, "residual", "policy_id")
 

@@ -2,15 +2,15 @@
 
 The library never builds a session behind the caller's back: jobs receive a
 ``SparkSession``.  ``build_session`` is a convenience for scripts and tests;
-``checkpoint_dir`` resolves the shared folder used to cut long lineages.
+``checkpoint_dir`` resolves the shared folder used to cut long lineages, and
+``materialize`` writes an intermediate table there.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,10 +37,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when unset.
+    """Return the session's checkpoint folder: ``spark.checkpoint.dir``, or a new folder in the warehouse.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    A local session without the setting (tests, scripts) gets a fresh folder.
+    Both are shared by the driver and all executors.
     """
     current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
@@ -49,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             current = None
     if not current:
-        current = tempfile.mkdtemp(prefix="quarry-ckpt-")
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
@@ -60,3 +59,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the checkpoint folder for an intermediate table of one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as an intermediate table of this run and read it back.
+
+    Values that depend on how Spark happened to distribute the rows are then fixed for every later use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

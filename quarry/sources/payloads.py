@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 PAYLOAD_SCHEMA = StructType([
@@ -31,7 +31,7 @@ BODY_SCHEMA = StructType([
     StructField("main", StructType([
         StructField("temp", DoubleType()), StructField("feels_like", DoubleType()),
         StructField("temp_min", DoubleType()), StructField("temp_max", DoubleType()),
-        StructField("pressure", IntegerType()), StructField("humidity", IntegerType())])),
+        StructField("pressure", DoubleType()), StructField("humidity", DoubleType())])),
     StructField("wind", StructType([StructField("speed", DoubleType()), StructField("deg", DoubleType())])),
     StructField("sys", StructType([StructField("sunrise", LongType()), StructField("sunset", LongType())])),
 ])
@@ -59,14 +59,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parse bodies and classify them; adds ``_obs`` (the parsed struct) and ``reason``.
 
     ``reason`` is NULL for observations: valid JSON, cod 200 and numeric dt,
-    timezone and main.temp.
+    timezone and main.temp.  Any other field of the wrong type is NULL in the observation.
     """
-    # one parse: a body that is not valid JSON fills the corrupt-record field
-    schema = StructType(BODY_SCHEMA.fields + [StructField("_corrupt", StringType())])
-    parsed = payloads.withColumn("_obs", F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt",
-                                                                      "mode": "PERMISSIVE"}))
+    # As the only element of an array the body must be valid to its end, and it must be a single value.
+    parsed = payloads.withColumn("_all", F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ArrayType(BODY_SCHEMA)))
+    parsed = parsed.withColumn("_obs", F.when(F.size("_all") == 1, F.get("_all", 0))).drop("_all")
     o = F.col("_obs")
-    reason = (F.when(F.col("body").isNull() | o.isNull() | o["_corrupt"].isNotNull(), F.lit("invalid_json"))
+    reason = (F.when(F.col("body").isNull() | o.isNull(), F.lit("invalid_json"))
                .when(F.coalesce(o["cod"], F.lit("")) != F.lit("200"), F.lit("error_response"))
                .when(o["dt"].isNull(), F.lit("missing_dt"))
                .when(o["timezone"].isNull(), F.lit("missing_timezone"))
@@ -86,8 +85,8 @@ def flatten_observations(parsed: DataFrame, keep: list[str]) -> DataFrame:
         kelvin_to_fahrenheit(o["main"]["feels_like"]).alias("feels_like_farenheit"),
         kelvin_to_fahrenheit(o["main"]["temp_min"]).alias("minimun_temp_farenheit"),
         kelvin_to_fahrenheit(o["main"]["temp_max"]).alias("maximum_temp_farenheit"),
-        o["main"]["pressure"].alias("pressure"),
-        o["main"]["humidity"].alias("humidity"),
+        o["main"]["pressure"].cast("int").alias("pressure"),
+        o["main"]["humidity"].cast("int").alias("humidity"),
         o["wind"]["speed"].alias("wind_speed"),
         local_wall_time(o["dt"], tz).alias("time_of_record"),
         local_wall_time(o["sys"]["sunrise"], tz).alias("sunrise_local_time"),

@@ -1,12 +1,13 @@
 """Table readers and writers.
 
 Tables are Parquet folders addressed by path, so the same code runs against a
-local folder, HDFS or an object store.  Writers never delete anything except
-the one target they are asked to replace.
+local folder, HDFS or an object store.  Writers of tables never delete anything.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,14 +65,25 @@ def replace_table(df: DataFrame, path: str, required: list[str] | None = None) -
     """Replace a table's whole contents with ``df``.
 
     Required columns are checked in one aggregate pass before anything is written,
-    so a bad input fails the run and leaves the previous contents in place.
+    so a bad input fails the run and leaves the previous contents in place.  The new
+    contents are written beside the table and take its place when they are complete; the
+    old ones stay beside it as ``<path>.before-<run>``.
     """
     if required:
         bad = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
         missing = {c: bad[c] for c in required if bad[c]}
         if missing:
             raise ValueError(f"required fields missing: {missing}")
-    df.write.mode("overwrite").parquet(path)
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    df.write.parquet(f"{path}.next-{run}")
+    jvm = df.sparkSession._jvm
+    current, after, before = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.next-{run}", f"{path}.before-{run}"))
+    files = current.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    if files.exists(current) and not files.rename(current, before):
+        raise OSError(f"{path} could not be set aside")
+    if not files.rename(after, current):
+        files.rename(before, current)
+        raise OSError(f"{path} could not be replaced")
 
 
 def stamp(run_ts) -> str:
