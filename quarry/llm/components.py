@@ -16,8 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges are never gathered, only the minimum over them is.
     """
     edges = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    seen = None
-    while True:
+    while not _hung(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
         hung = (both.where("b > a").join(lowest, "a")
@@ -25,9 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
         edges = staged(hung.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .union(lowest.select("a", "low")).distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def _hung(edges: DataFrame) -> bool:
+    """Whether every node has one edge down at most, and none has edges both up and down."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down > 1 or (down = 1 and up = 1)").isEmpty()

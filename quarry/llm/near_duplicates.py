@@ -98,10 +98,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
     components = connected_components(links)
     while True:
         # Buckets that still hold several components: every member meets one text of the next component.
-        labelled = staged(members.select("bucket", "node").join(components, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")), "labelled")
-        chain = _next_component(labelled)
-        pairs = staged(labelled.join(chain, ["bucket", "component"]).select(F.col("node").alias("a"), "b"), "pairs")
+        labelled = members.select("bucket", "node").join(components, "node", "left").select(
+            "bucket", "node", F.coalesce("component", "node").alias("component"))
+        pairs = labelled.join(_next_component(labelled), ["bucket", "component"]).select(F.col("node").alias("a"), "b")
         fresh = similar_pairs(pairs, sets, similarity)
         if fresh.isEmpty():
             break
@@ -130,7 +129,7 @@ def _next_component(labelled: DataFrame) -> DataFrame:
     in_bucket = Window.partitionBy("bucket").orderBy("component")
     each = labelled.groupBy("bucket", "component").agg(F.min(F.struct(F.xxhash64("bucket", "node"), "node"))["node"].alias("one"))
     following = F.coalesce(F.lead("one").over(in_bucket), F.first("one").over(in_bucket))
-    return staged(each.select("bucket", "component", "one", following.alias("b")).where("one != b").drop("one"), "chain")
+    return staged(each.select("bucket", "component", "one", following.alias("b")).where("one != b").drop("one"), "next-components")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

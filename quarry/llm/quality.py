@@ -1,9 +1,9 @@
 """Quality classifier: perplexity under a modified Kneser-Ney bigram model of trusted text.
 
-The vocabulary is the ``VOCABULARY`` most frequent words of the trusted text; every other word is
+The vocabulary is the most frequent words of the trusted text, up to ``VOCABULARY``; every other word is
 unknown, and costs the choice among all unknown words of that text besides.  Everything kept per
-vocabulary word is of fixed size and travels to the documents, and so do the ``COMMON`` most
-frequent word pairs.  The other pairs grow with the corpus and stay spread over shards: documents
+vocabulary word is of fixed size and travels to the documents, and so do the most
+frequent word pairs, up to ``COMMON``.  The other pairs grow with the corpus and stay spread over shards: documents
 send their remaining pairs there, packed, and get back sums of log probabilities.
 
 Limits come from trusted documents that the model has not counted, by language.
@@ -23,7 +23,7 @@ from quarry.llm.shingles import text_slices, word_hashes
 from quarry.llm.staging import body, documents, shuffle_partitions, staged
 
 VOCABULARY = 16_382
-COMMON = 500_000
+COMMON = 300_000
 #: One trusted document in so many is held out to set the limits.
 HELD_OUT = 5
 #: So many words at the language's average are added to each document, which keeps short ones from extremes.
@@ -54,19 +54,19 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
                      F.when(F.col("trusted"), F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).alias("held_out")))
     counted = texts.where("held_out = false")
     words = staged(counted.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    vocabulary = words.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    known = np.sort(vocabulary["word"].to_numpy(np.int64).view(np.uint64))
+    known = np.sort(_most_frequent(words, VOCABULARY)[0].view(np.uint64))
     pairs = staged(counted.mapInArrow(_pair_counts(known), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
     model = spark.sparkContext.broadcast(_fit(pairs, known, max(words.count() - len(known), 1)))
 
     shards = shuffle_partitions(spark)
     scored = staged(texts.mapInArrow(_scored(model, shards), (
         "row long, doc_id long, lang string, document long, held_out boolean, n_words long, loss double, "
-        "shard int, rows binary, sizes binary, pairs binary")), "scored")
-    asked = scored.where("shard is not null").select("shard", "rows", "sizes", "pairs")
+        "shard int, block long, rows binary, sizes binary, pairs binary")), "scored")
+    asked = scored.where("shard is not null").select("shard", "block", "rows", "sizes", "pairs")
     rare = pairs.select(_shard(F.col("pair"), shards).alias("shard"), "pair", "n")
-    answers = (asked.groupBy("shard").cogroup(rare.groupBy("shard")).applyInArrow(_answered(model), "row long, loss double")
-               .groupBy("row").agg(F.sum("loss").alias("more")))
+    answers = (asked.groupBy("shard").cogroup(rare.groupBy("shard")).applyInArrow(_answered(model), "block long, rows binary, losses binary")
+               .groupBy("block").agg(F.collect_list(F.struct("rows", "losses")).alias("answers")).select("answers")
+               .mapInArrow(_summed, "row long, more double"))
     total = staged(scored.where("shard is null").join(answers, "row", "left").select(
         "doc_id", "lang", "document", "held_out", "n_words", (F.col("loss") + F.coalesce("more", F.lit(0.0))).alias("loss")), "losses")
     return _judged(total, quantile, slack)
@@ -128,8 +128,22 @@ def _fit(pairs: DataFrame, known: np.ndarray, unknown_words: int) -> BigramModel
     by_last = pairs.groupBy((F.col("pair") % WIDTH).alias("word")).agg(F.count("*")).toPandas().to_numpy(np.int64)
     followed[by_last[:, 0]] = by_last[:, 1]
     alone = (np.maximum(followed - 0.75, 0) + np.minimum(followed, 0.75).sum() / WIDTH) / max(followed.sum(), 1)
-    common = pairs.orderBy(F.desc("n"), "pair").limit(COMMON).toPandas().sort_values("pair").to_numpy(np.int64)
-    return BigramModel(known, totals, discounts, left_over, np.maximum(alone, 1e-12), common[:, 0], common[:, 1], unknown_words)
+    pair, n = _most_frequent(pairs, COMMON)
+    order = np.argsort(pair)
+    return BigramModel(known, totals, discounts, left_over, np.maximum(alone, 1e-12), pair[order], n[order], unknown_words)
+
+
+def _most_frequent(table: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts n of all rows from some count on, the lowest (to an eighth of an octave) that leaves at most ``limit``."""
+    level = F.floor(8 * F.log2("n"))
+    lowest, total = None, 0
+    for at, number in sorted(map(tuple, table.groupBy(level).count().collect()), reverse=True):
+        total += number
+        if total > limit:
+            break
+        lowest = at
+    found = table.where(level >= lowest if lowest is not None else F.lit(False)).toArrow()
+    return tuple(found.column(k).to_numpy().astype(np.int64) for k in (0, 1))
 
 
 def _shard(pair, shards: int):
@@ -172,7 +186,7 @@ def _looked_up(pairs: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.n
 
 def _scored(model, shards: int):
     """A row for each document with the loss of its common pairs, and rows that ask the shards for the rest."""
-    names = ["row", "doc_id", "lang", "document", "held_out", "n_words", "loss", "shard", "rows", "sizes", "pairs"]
+    names = ["row", "doc_id", "lang", "document", "held_out", "n_words", "loss", "shard", "block", "rows", "sizes", "pairs"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, number = model.value, TaskContext.get().partitionId() << 40
@@ -184,11 +198,11 @@ def _scored(model, shards: int):
             counts = _looked_up(pairs, own.common, own.common_counts)
             row = np.repeat(np.arange(batch.num_rows), n_words)
             here = counts > 0
-            loss = np.bincount(row[here], own.losses(pairs[here], counts[here]), batch.num_rows)
+            loss = np.bincount(row[here], own.losses(pairs[here], counts[here]), batch.num_rows).astype(float)
             rows = number + np.arange(batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows), *(batch[c] for c in names[1:5]), pa.array(n_words), pa.array(loss)]
-                + [pa.nulls(batch.num_rows, t) for t in (pa.int32(), pa.binary(), pa.binary(), pa.binary())], names)
+                + [pa.nulls(batch.num_rows, t) for t in (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())], names)
             row, pairs = row[~here], pairs[~here]
             shard = pairs * 40_503 % 1_000_003 % shards
             order = np.argsort(shard, kind="stable")
@@ -196,13 +210,13 @@ def _scored(model, shards: int):
             ask = []
             for one, start, end in zip(*_runs(shard)):
                 first, end_ = _runs(row[start:end])[1:]
-                ask.append((int(one), rows[row[start:end][first]].astype("<i8").tobytes(),
+                ask.append((int(one), number, rows[row[start:end][first]].astype("<i8").tobytes(),
                             (end_ - first).astype("<u4").tobytes(), pairs[start:end].astype("<u4").tobytes()))
             if ask:
                 types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.float64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(ask), t) for t in types]
-                    + [pa.array(c, t) for c, t in zip(zip(*ask), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names)
+                    + [pa.array(c, t) for c, t in zip(zip(*ask), (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))], names)
             number += batch.num_rows
 
     return run
@@ -218,18 +232,26 @@ def _answered(model):
     def run(asked: pa.Table, rare: pa.Table) -> pa.Table:
         table = np.stack([rare["pair"].to_numpy(), rare["n"].to_numpy()]) if rare.num_rows else np.zeros((2, 0), np.int64)
         table = table[:, np.argsort(table[0])]
-        rows, losses = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for batch in asked.to_batches(max_chunksize=64):
-            row, sizes, pairs = (np.frombuffer(b"".join(batch[c].to_pylist()), t).astype(np.int64)
-                                 for c, t in (("rows", "<i8"), ("sizes", "<u4"), ("pairs", "<u4")))
+        losses = []
+        for sizes, pairs in zip(asked["sizes"].to_pylist(), asked["pairs"].to_pylist()):
+            sizes, pairs = (np.frombuffer(x, "<u4").astype(np.int64) for x in (sizes, pairs))
             loss = model.value.losses(pairs, _looked_up(pairs, *table))
-            rows.append(row)
-            losses.append(np.add.reduceat(loss, np.cumsum(sizes) - sizes) if len(row) else np.zeros(0))
-        return pa.table({"row": np.concatenate(rows), "loss": np.concatenate(losses)})
+            losses.append(np.add.reduceat(loss, np.cumsum(sizes) - sizes).tobytes())
+        return pa.table({"block": asked["block"], "rows": asked["rows"], "losses": pa.array(losses, pa.binary())})
 
     return run
 
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The answers of all shards to one block of documents, added up for each document."""
+    for batch in batches:
+        for answers in batch["answers"]:
+            row = np.frombuffer(b"".join(answers.values.field("rows").to_pylist()), "<i8")
+            loss = np.frombuffer(b"".join(answers.values.field("losses").to_pylist()), "<f8")
+            rows, at = np.unique(row, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, loss))], ["row", "more"])
+
+
 def good_documents(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
     """The documents that are not above their language's highest perplexity, with all their columns."""
     rejected = quality_scores(docs, trusted, **options).where("not kept").select("document").distinct()
