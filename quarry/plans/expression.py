@@ -349,3 +349,11 @@ SELECT tissue, n, precision, recall,
        coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, (SELECT accuracy FROM acc) AS accuracy
 FROM sc
 """
+
+
+def gene_set_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotation terms that are over-represented among the genes that differ between tumour and normal tissue."""
+    genes = read_table(spark, folder, "expression").select("probe_id", "entrez_id").where("entrez_id is not null").distinct()
+    called = tissue_probe_tests(spark, folder).where("call != 'none'").select("probe_id")
+    return M.set_enrichment(genes.join(called, "probe_id", "left_semi"), genes, read_table(spark, folder, "gene_terms"),
+                            gene="entrez_id", term="term_id")
