@@ -41,7 +41,8 @@ class Sets(dict):
 def test_pieces_give_the_ids_of_the_whole_text(corpus, name):
     path = tokenizer_file(name)
     plain = Tokenizer.from_file(path)
-    texts = [t for _, t in pairs(corpus)] + ["a  b", " a\n  b ", "it's ßÉ, ÿ. 12.5", "x<|endoftext|> y", "é .", "\n \n", "ΟΣ Σ"]
+    texts = [t for _, t in pairs(corpus)] + ["a  b", " a\n  b ", "it's ßÉ, ÿ. 12.5", "x<|endoftext|> y", "é .", "\n \n", "ΟΣ Σ",
+                                             "one.\nTwo!!\nit's", "a\n\nb\t\nc", "é!\u0301 a\u0301.\nb", "x'.s y_? ×÷ª²!"]
     for text in texts:
         assert np.frombuffer(text_encoder(path).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
