@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +32,37 @@ def contains_ci_ai(col: str | Column, needle: str) -> Column:
     return F.coalesce(F.contains(folded(col), F.lit(needle)), F.lit(False))
 
 
+@lru_cache
+def plain_letters() -> dict[str, str]:
+    """Every letter that has an accent, a stroke or a capital form, with its plain small letter."""
+    plain = {}
+    for char in filter(str.isalpha, map(chr, range(0x10000))):
+        base, *marks = unicodedata.normalize("NFD", char)
+        if not all(map(unicodedata.combining, marks)):
+            continue
+        name, stroke, _ = unicodedata.name(base, "").partition(" WITH ")
+        if stroke and name.startswith("LATIN"):
+            try:
+                base = unicodedata.lookup(name)
+            except KeyError:  # no such letter without the stroke
+                pass
+        small = base.casefold()
+        if len(small) == 1 and small != char:
+            plain[char] = small
+    return plain
+
+
+def matches_wildcards(col: str | Column, pattern: str) -> Column:
+    """Whole-text wildcard match ignoring letter case, accents and strokes; NULL text gives NULL.
+
+    ``%`` stands for any run of characters and ``_`` for one; a backslash makes either of them ordinary.
+    """
+    accents, letters = "[\u0300-\u036f]+", plain_letters()
+    text = F.translate(F.regexp_replace(col, accents, ""), "".join(letters), "".join(letters.values()))
+    wanted = re.sub(accents, "", pattern).translate(str.maketrans(letters))
+    return text.like(re.sub(r"\\(?![%_])", r"\\\\", wanted))
+
+
 def rounded_mean(values: Column, scale_in: int, digits: int) -> Column:
     """Exact mean of a decimal column rounded half away from zero to ``digits`` places.
 

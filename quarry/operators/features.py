@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import global_position
+
 # number words: units, teens and tens, as written in English
 UNITS = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
 TEENS = ["ten", "eleven", "twelve", "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen",
@@ -68,6 +70,17 @@ def label_encode(df: DataFrame, cols: list[str], levels: dict[str, list] | None
     return out
 
 
+def add_level_codes(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``<col>_code``: the 0-based position of a text among the column's sorted distinct texts.
+
+    Unlike ``label_encode`` it numbers the levels on the executors, so a column may have any number of them.
+    """
+    for c in cols:
+        levels = global_position(df.select(c).distinct(), [c], name="_q_place")
+        df = df.join(levels.select(c, (F.col("_q_place") - 1).cast("int").alias(f"{c}_code")), c)
+    return df
+
+
 def one_hot(df: DataFrame, cols: list[str], drop: str | dict | None = None, prefix_sep: str = "_",
             levels: dict[str, list] | None = None) -> DataFrame:
     """Named 0/1 indicator columns per level; ``drop='first'`` or {col: level} drops a baseline."""

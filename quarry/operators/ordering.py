@@ -120,6 +120,18 @@ def stratified_test_flags(df: DataFrame, key: str, label: str, test_size: float,
                   .drop("_q_draw", "_q_pos", "_q_m"))
 
 
+def contiguous_fold(place: str, n: int, k: int) -> Column:
+    """The fold, from 0, of the zero-based position ``place`` among ``n`` rows cut into ``k`` contiguous folds.
+
+    The first ``n mod k`` folds hold one row more than the others.
+    """
+    size, longer = divmod(n, k)
+    in_longer = longer * (size + 1)
+    at = F.col(place)
+    return F.when(at < in_longer, F.floor(at / (size + 1))).otherwise(
+        longer + F.floor((at - in_longer) / max(size, 1))).cast("int")
+
+
 def kfold_assign(df: DataFrame, label: str, order: str, k: int, fold: str = "fold") -> DataFrame:
     """Class-balanced folds: zero-based position within the label, in ``order``, mod k."""
     ranked = position_within(df, [label], [order], name="_q_pos")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import contains_ci_ai, equals_ci_ai, folded, rounded_mean
+from quarry.functions.text import contains_ci_ai, equals_ci_ai, folded, matches_wildcards, rounded_mean
+from quarry.operators.features import add_level_codes
 from quarry.session import scratch_path
 from quarry.sources.tables import create_table, read_table
 
@@ -237,3 +238,56 @@ SELECT movie_id, coalesce(studio = '', false) AS no_studio,
        coalesce(imdb_rating >= 9, false) AS high_rated, imdb_rating IS NULL AS missing_rating
 FROM movies
 """
+
+
+def catalogue_wildcard_search(spark: SparkSession, folder: str, pattern: str = "%t_r%") -> DataFrame:
+    """Films and books whose whole title fits a wildcard pattern, ignoring case, accents and strokes."""
+    published = F.timestamp_add("SECOND", F.unix_seconds("publish_date"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    films = read_table(spark, folder, "movies").select(
+        F.lit("movie").alias("source"), F.col("movie_id").cast("string").alias("id"), "title",
+        F.col("release_year").cast("int").alias("year"))
+    books = read_table(spark, folder, "books").select(
+        F.lit("book").alias("source"), F.col("_id").alias("id"), "title", F.year(published).alias("year"))
+    return films.unionByName(books).where(matches_wildcards("title", pattern))
+
+
+CATALOGUE_WILDCARD_SEARCH_SQL = """
+WITH titles AS (
+  SELECT 'movie' AS source, CAST(movie_id AS VARCHAR) AS id, title, CAST(release_year AS INTEGER) AS year FROM movies
+  UNION ALL
+  SELECT 'book', _id, title, CAST(year(publish_date) AS INTEGER) FROM books)
+SELECT * FROM titles WHERE lower(strip_accents(replace(replace(title, 'ø', 'o'), 'Ø', 'O'))) LIKE '%t_r%'
+"""
+
+
+def rating_features(movies: DataFrame) -> DataFrame:
+    """Complete rows for rating models: text cleaned, gaps filled, films without industry or rating dropped, text coded.
+
+    The mean year that fills gaps is taken over all films, dropped ones included.
+    """
+    mean_year = movies.agg(F.avg("release_year")).first()[0]
+    cleaned = movies.select(
+        "movie_id", "imdb_rating",
+        F.coalesce(F.col("release_year").cast("double"), F.lit(mean_year)).alias("release_year"),
+        F.coalesce("language_id", F.lit(0)).alias("language_id"),
+        F.lower(F.trim("industry")).alias("industry"),
+        F.coalesce(F.nullif(F.trim("studio"), F.lit("")), F.lit("unknown")).alias("studio"))
+    return add_level_codes(cleaned.dropna(subset=["industry", "imdb_rating"]), ["industry", "studio"]).select(
+        "movie_id", "imdb_rating", "release_year", "language_id", "industry", "industry_code", "studio", "studio_code")
+
+
+def movies_rating_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The film catalogue cleaned, filled and coded for rating models."""
+    return rating_features(read_table(spark, folder, "movies"))
+
+
+MOVIES_RATING_FEATURES_SQL = """
+WITH cleaned AS (
+  SELECT movie_id, imdb_rating, coalesce(release_year, (SELECT avg(release_year) FROM movies)) AS release_year,
+         CAST(coalesce(language_id, 0) AS INTEGER) AS language_id, lower(trim(industry)) AS industry,
+         coalesce(nullif(trim(studio), ''), 'unknown') AS studio FROM movies)
+SELECT movie_id, imdb_rating, release_year, language_id,
+       industry, CAST(dense_rank() OVER (ORDER BY industry) - 1 AS INTEGER) AS industry_code,
+       studio, CAST(dense_rank() OVER (ORDER BY studio) - 1 AS INTEGER) AS studio_code
+FROM cleaned WHERE industry IS NOT NULL AND imdb_rating IS NOT NULL
+"""

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from quarry.functions import distributions as D
 from quarry.operators import hypothesis as H
 from quarry.operators import linear as L
-from quarry.operators.ordering import global_position, rank_bands, split_test_flags
+from quarry.operators.ordering import contiguous_fold, global_position, rank_bands, split_test_flags
 from quarry.operators.profile import box_stats, describe, exact_quantiles
 from quarry.operators.relational import crosstab_margins, histogram, level_counts
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 from quarry.sources.tables import read_table
 
 NUMERIC = ["age", "bmi", "children", "charges"]
@@ -146,6 +146,55 @@ def insurance_stepwise_aic(spark: SparkSession, folder: str) -> DataFrame:
     return _frame(spark, stepwise_backward(m), "step int, action string, term string, aic double, terms array<string>")
 
 
+def stepwise(m: L.Moments, start: list[str], may_drop: bool) -> list[tuple]:
+    """Steps of a search by AIC that adds whole terms and, with ``may_drop``, drops them again.
+
+    Each step makes the single change with the lowest AIC, ties in term order, until none lowers it.
+    """
+    def aic(terms: list[str]) -> float:
+        return _aic(L.ols(m, [c for t in terms for c in TERMS[t]]))
+    terms, current = list(start), aic(start)
+    steps = [(0, "none", None, current, list(terms))]
+    while True:
+        changes = []
+        for place, term in enumerate(TERMS):
+            if term not in terms:
+                changed = [t for t in TERMS if t in terms or t == term]
+                changes.append((aic(changed), place, "add", term, changed))
+            elif may_drop:
+                changed = [t for t in terms if t != term]
+                changes.append((aic(changed), place, "drop", term, changed))
+        if not changes or min(changes)[0] >= current:
+            return steps
+        current, _, action, term, terms = min(changes)
+        steps.append((len(steps), action, term, current, list(terms)))
+
+
+def insurance_stepwise_directions(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward selection from the intercept alone and two-way selection from the full model, one row per step."""
+    _, m, _ = full_fit(spark, folder)
+    rows = [("forward", *step) for step in stepwise(m, [], may_drop=False)]
+    rows += [("both", *step) for step in stepwise(m, list(TERMS), may_drop=True)]
+    return _frame(spark, rows, "direction string, step int, action string, term string, aic double, terms array<string>")
+
+
+def charges_contiguous_cv(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Fit of the full model on each of ``k`` contiguous blocks of policyholders, predicted from the other blocks."""
+    placed = global_position(model_rows(spark, folder), ["policy_id"], name="_place").withColumn("_place", F.col("_place") - 1)
+    rows = materialize(placed.withColumn("fold", contiguous_fold("_place", placed.count(), k)), "contiguous_folds")
+    xs, predicted = _design(), F.lit(None).cast("double")
+    for fold in range(k):
+        fit = L.ols(L.moments(rows.where(F.col("fold") != fold), _y(), xs))
+        predicted = F.when(F.col("fold") == fold, fit.prediction(xs)).otherwise(predicted)
+    error = _y() - predicted
+    return rows.groupBy("fold").agg(
+        F.min("_place").alias("first_position"), F.max("_place").alias("last_position"),
+        F.min("policy_id").alias("first_policy_id"), F.max("policy_id").alias("last_policy_id"),
+        F.count(F.lit(1)).alias("n_test"),
+        (1 - F.sum(error * error) / F.nullif(F.var_pop(_y()) * F.count(F.lit(1)), F.lit(0.0))).alias("r2"),
+        F.avg(F.abs(error)).alias("mae"))
+
+
 def insurance_anova_sequential(spark: SparkSession, folder: str) -> DataFrame:
     """Type I sums of squares, terms entered in column order."""
     _, m, fit = full_fit(spark, folder)

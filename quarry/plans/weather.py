@@ -128,6 +128,37 @@ FROM ({WEATHER_PAYLOAD_PARSE_SQL}) o JOIN city_census c ON o.city = c.city
 """
 
 
+def weather_daily_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weather per city; a measurement that was delivered several times counts once, as last delivered."""
+    parsed = parse_payloads(read_table(spark, folder, "weather_payloads")).withColumn("_dt", F.col("_obs")["dt"])
+    obs = flatten_observations(parsed, ["payload_id", "landed_at", "_dt"]).where("city is not null")
+    values = F.struct("time_of_record", "temperature_farenheit", "humidity", "wind_speed", "description")
+    measured = obs.groupBy("city", "_dt").agg(F.max_by(values, F.struct("landed_at", "payload_id")).alias("m")).select("city", "m.*")
+    return measured.groupBy("city", F.to_date("time_of_record").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_observations"),
+        F.min("temperature_farenheit").alias("min_temperature"), F.avg("temperature_farenheit").alias("mean_temperature"),
+        F.max("temperature_farenheit").alias("max_temperature"), F.avg("humidity").alias("mean_humidity"),
+        F.max("wind_speed").alias("max_wind_speed"), F.mode("description", True).alias("main_description"))
+
+
+# The offset is constant for a measurement, so equal city and wall time mean an equal measurement here.
+WEATHER_DAILY_BY_CITY_SQL = f"""
+WITH measured AS (
+  SELECT * FROM ({WEATHER_PAYLOAD_PARSE_SQL}) WHERE city IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city, time_of_record ORDER BY landed_at DESC, payload_id DESC) = 1),
+common AS (
+  SELECT city, CAST(time_of_record AS DATE) AS day, description FROM measured WHERE description IS NOT NULL
+  GROUP BY city, CAST(time_of_record AS DATE), description
+  QUALIFY row_number() OVER (PARTITION BY city, CAST(time_of_record AS DATE) ORDER BY count(*) DESC, description) = 1)
+SELECT m.city, CAST(m.time_of_record AS DATE) AS day, count(*) AS n_observations,
+       min(temperature_farenheit) AS min_temperature, avg(temperature_farenheit) AS mean_temperature,
+       max(temperature_farenheit) AS max_temperature, avg(humidity) AS mean_humidity, max(wind_speed) AS max_wind_speed,
+       any_value(c.description) AS main_description
+FROM measured m LEFT JOIN common c ON c.city = m.city AND c.day = CAST(m.time_of_record AS DATE)
+GROUP BY m.city, CAST(m.time_of_record AS DATE)
+"""
+
+
 def incremental_ingest(spark: SparkSession, landing: str, folder: str, work: str) -> DataFrame:
     """Streaming ingest of payload files landed in ``landing``, enriched once with the city lookup.
 
