@@ -109,7 +109,7 @@ def _first_lists(nodes: DataFrame, neighbours: int) -> DataFrame:
     total = nodes.count()
     planes = max(int(np.log2(max(total / (MEETING / 2), 1))), 1)
     together = nodes.select("node", "coarse").mapInArrow(_sides(planes, 3), "group long, member long, coarse binary")
-    return _best(_meet(together.withColumn("least", F.lit(-2.0)), neighbours), neighbours)
+    return _best(_meet(_split(together).withColumn("least", F.lit(-2.0)), neighbours).withColumn("fresh", F.lit(1)), neighbours)
 
 
 def _sides(planes: int, tables: int):
@@ -125,10 +125,15 @@ def _sides(planes: int, tables: int):
     return run
 
 
-def _meet(together: DataFrame, neighbours: int) -> DataFrame:
-    """Let the members of each group meet: ``a``, ``b`` and their cosine, for the best ``b`` above ``least`` of ``a``."""
+def _split(together: DataFrame) -> DataFrame:
+    """Add ``part``, which deals the members of a large group at random to parts that meet on their own."""
     sizes = together.groupBy("group").agg(F.ceil(F.count("*") / MEETING).alias("parts"))
-    return (together.join(sizes, "group").groupBy("group", F.pmod(F.xxhash64("group", "member"), "parts").alias("part"))
+    return together.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("group", "member"), "parts")).drop("parts")
+
+
+def _meet(together: DataFrame, neighbours: int) -> DataFrame:
+    """Let the members of each part meet: ``a``, ``b`` and their cosine, for the best ``b`` above ``least`` of ``a``."""
+    return (together.groupBy("group", "part")
             .agg(F.collect_list(F.struct("member", "coarse", "least")).alias("met")).select("met")
             .mapInArrow(_met(neighbours), "a long, b long, cosine float"))
 
@@ -157,13 +162,16 @@ def _met(neighbours: int):
 
 
 def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
-    """The nearest ``neighbours`` of each ``a``, and ``least``, the cosine of the last once the list is full."""
+    """The nearest ``neighbours`` of each ``a``, and ``least``, the cosine of the last once the list is full.
+
+    ``fresh`` stays 1 for a pair that no list held before.
+    """
     nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
     whole = Window.partitionBy("a")
-    return staged(pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    return staged(pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
                   .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours)
                   .withColumn("least", F.when(F.count("*").over(whole) >= neighbours, F.min("cosine").over(whole)).otherwise(-2.0))
-                  .select("a", "b", "cosine", "least"), "neighbours")
+                  .select("a", "b", "cosine", "least", "fresh"), "neighbours")
 
 
 def _descend(lists: DataFrame, nodes: DataFrame, neighbours: int) -> DataFrame:
@@ -174,11 +182,10 @@ def _descend(lists: DataFrame, nodes: DataFrame, neighbours: int) -> DataFrame:
         least = lists.groupBy("a").agg(F.first("least").alias("least"))
         known = nodes.select(F.col("node").alias("member"), "coarse").join(
             least.withColumnRenamed("a", "member"), "member", "left").withColumn("least", F.coalesce("least", F.lit(-2.0)))
-        found = _meet(meetings.join(known, "member"), neighbours)
-        better = _best(lists.select("a", "b", "cosine").union(found), neighbours)
-        changed = better.join(lists, ["a", "b"], "left_anti").count()
-        lists = better
-        if changed <= 0.01 * lists.count():
+        found = _meet(_split(meetings).join(known, "member"), neighbours)
+        lists = _best(lists.select("a", "b", "cosine", F.lit(0).alias("fresh")).union(found.withColumn("fresh", F.lit(1))), neighbours)
+        changed, entries = lists.agg(F.count_if(F.col("fresh") == 1), F.count("*")).first()
+        if changed <= 0.01 * entries:
             return lists
 
 
