@@ -141,7 +141,7 @@ def weather_daily_by_city(spark: SparkSession, folder: str) -> DataFrame:
         F.max("wind_speed").alias("max_wind_speed"), F.mode("description", True).alias("main_description"))
 
 
-# The offset is constant for a measurement, so equal city and wall time mean an equal measurement here.
+# Measurements are told apart by wall time here: a city's UTC offset does not change within the tables compared.
 WEATHER_DAILY_BY_CITY_SQL = f"""
 WITH measured AS (
   SELECT * FROM ({WEATHER_PAYLOAD_PARSE_SQL}) WHERE city IS NOT NULL
