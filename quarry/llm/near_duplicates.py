@@ -21,6 +21,10 @@ from quarry.llm.shingles import mixed, text_slices, word_hashes, word_shingles
 from quarry.llm.staging import body, documents, staged
 
 BANDS, ROWS = 16, 4
+#: A block of texts that meets another holds about so many texts, and about so many shingles.
+BLOCK, BLOCK_SHINGLES = 256, 500_000
+#: Shingles that are compared at once.
+COLUMNS = 4096
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray, coordinates: int) -> np.ndarray:
@@ -77,7 +81,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
     """``doc_id`` and ``class_id`` of every row: the smallest doc_id among its near-duplicates.
 
     Two texts are linked if the Jaccard similarity of their sets of ``words``-word shingles is at
-    least ``similarity``, and a class is what links connect.  With ``by_count`` a shingle weighs as
+    least ``similarity``, and a class is what links connect.  All texts that share a band of their
+    signatures are compared, unless links already connect them.  With ``by_count`` a shingle weighs as
     often as it occurs when candidates are sought, which finds fewer texts that differ in how often
     they repeat themselves.  Texts with the same words in the same order are one text,
     whatever their case and white space; null texts and texts without words are equal to each
@@ -86,10 +91,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
     """
     signed = staged(docs.select("doc_id", body().cast("binary").alias("text")).mapInArrow(
         _signed(words, by_count), "doc_id long, node long, bands array<long>, shingles array<int>"), "signed")
-    texts = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    buckets = texts.select("node", F.explode("bands").alias("bucket"))
+    texts = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
+                                       F.first(F.size("shingles")).alias("size"))
+    buckets = texts.select("node", "size", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
-    members = staged(buckets.join(staged(shared, "buckets"), "bucket").select("bucket", "node", "leader"), "members")
+    members = staged(buckets.join(staged(shared, "buckets"), "bucket").select("bucket", "node", "size", "leader"), "members")
     candidates = members.select("node").distinct()
     sets = staged(signed.select("node", "shingles").join(candidates, "node", "left_semi")
                   .groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
@@ -97,15 +103,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
     links = similar_pairs(members.select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, similarity)
     components = connected_components(links)
     while True:
-        # Buckets that still hold several components: every member meets one text of the next component.
-        labelled = members.select("bucket", "node").join(components, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component"))
-        pairs = labelled.join(_next_component(labelled), ["bucket", "component"]).select(F.col("node").alias("a"), "b")
+        apart = _apart(members, components)
+        homes, blocks = _blocks(apart)
+        if blocks.where("home = 0 and parts > 1").isEmpty():
+            break
+        # Large buckets shrink first: every member meets one text of the next component.
+        pairs = apart.join(_next_component(apart), ["bucket", "component"]).select(F.col("node").alias("a"), "b")
         fresh = similar_pairs(pairs, sets, similarity)
         if fresh.isEmpty():
             break
         links = links.union(fresh)
         components = connected_components(links)
+    across = _links_across(apart, homes, blocks, sets, similarity)
+    if not across.isEmpty():
+        components = connected_components(links.union(across))
 
     classes = (texts.select("node", "doc_id").join(components, "node", "left")
                .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
@@ -132,6 +143,81 @@ def _next_component(labelled: DataFrame) -> DataFrame:
     return staged(each.select("bucket", "component", "one", following.alias("b")).where("one != b").drop("one"), "next-components")
 
 
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their components."""
+    labelled = members.select("bucket", "node", "size").join(components, "node", "left").select(
+        "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
+    several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return staged(labelled.join(several, "bucket", "left_semi"), "apart")
+
+
+def _blocks(apart: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The home of each component in a bucket, and the number of blocks (``parts``) of each home.
+
+    A component that fills a block has a home of its own, as its texts need not meet each other.  The
+    others share home 0, which is no component: only the text without words is node 0, and it has no bands.
+    """
+    homes = staged(apart.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size")).withColumn(
+        "home", F.when(F.col("n") > BLOCK, F.col("component")).otherwise(F.lit(0))), "homes")
+    parts = F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    return homes.select("bucket", "component", "home"), staged(homes.groupBy("bucket", "home").agg(parts.alias("parts")), "blocks")
+
+
+def _links_across(apart: DataFrame, homes: DataFrame, blocks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that connect what similar texts of different components in a bucket connect.
+
+    All such texts meet, block by block.  No more pairs than texts leave a meeting.
+    """
+    block = F.xxhash64("bucket", "home", "part")
+    placed = apart.join(homes, ["bucket", "component"]).join(blocks, ["bucket", "home"]).withColumn(
+        "part", F.pmod(F.xxhash64("node"), "parts").cast("int")).select(block.alias("block"), "node", "component")
+    each = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("bucket", "home", block.alias("low"))
+    meetings = (each.join(each.select("bucket", F.col("home").alias("other"), F.col("low").alias("high")), "bucket")
+                .where("low <= high and (home != other or home = 0)")
+                .select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block")))
+    met = (placed.join(meetings, "block").join(sets, "node").groupBy("low", "high")
+           .agg(F.collect_list(F.struct("node", "component", "shingles")).alias("met")).select("met"))
+    return staged(met.mapInArrow(_connected(similarity), "a long, b long").distinct(), "across")
+
+
+def _connected(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((2, 0), np.int64)]
+            for met in batch["met"]:
+                node, component = (met.values.field(c).to_numpy() for c in ("node", "component"))
+                shingles = met.values.field("shingles")
+                sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+                common = common_elements(shingles.flatten().to_numpy(), sizes)
+                linked = (common >= similarity * (sizes[:, None] + sizes - common)) & (component[:, None] != component)
+                lowest, before = np.arange(len(node)), None
+                while not np.array_equal(lowest, before):
+                    before = lowest
+                    lowest = np.minimum(before, np.where(linked, before, len(node)).min(1))
+                moved = lowest != np.arange(len(node))
+                found.append(np.stack([node[moved], node[lowest[moved]]]))
+            a, b = np.concatenate(found, 1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return run
+
+
+def common_elements(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many elements each two of the sets share that lie in a row in ``elements``."""
+    _, column, uses = np.unique(elements, return_inverse=True, return_counts=True)
+    shared = uses > 1
+    owner, column = np.repeat(np.arange(len(sizes)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sizes), len(sizes)))
+    for start in range(0, int(shared.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sizes), min(COLUMNS, int(shared.sum()) - start)), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        common += has @ has.T
+    return common
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the given Jaccard similarity."""
     distinct = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()

@@ -108,6 +108,15 @@ def test_near_duplicate_classes(corpus, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_are_found_within_a_large_template_family(spark):
+    # Made-up forms: any two have about 0.7 of their shingles in common, but the few that are hardly filled in have 0.85.
+    template = " ".join(f"t{k}" for k in range(144))
+    texts = [" ".join([template, *(f"o{k}x{n}" for n in range(12 if k % 75 == 7 else 36))]) for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(map(tuple, near_duplicates.near_duplicate_classes(docs).collect()))
+    assert found == {k: 7 if k % 75 == 7 else k for k in range(300)}
+
+
 def test_dart_signatures_agree_as_often_as_weighted_sets_overlap():
     rng = np.random.default_rng(1)
     a, b = rng.uniform(0.1, 5, 200), rng.uniform(0.1, 5, 200)
