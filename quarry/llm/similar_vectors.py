@@ -5,10 +5,11 @@ of each vector meet each other, since a neighbour's neighbour is likely a neighb
 paying once lists hardly change.  Meetings use vectors of one byte a component; every
 link is checked in double precision.
 
-A list can be full of links while more exist.  Such lists are enlarged to the whole component:
-its vectors meet block by block, and only counts leave the tasks, never the pairs.  An audit
-compares a fixed number of vectors with all others; as long as it finds links that the lists
-missed, the search goes on with longer lists.
+A list can be full of links while more exist.  Within a component, all vectors meet block by
+block, and only counts leave the tasks, never the pairs.  Between components, vectors with full
+lists meet wherever the angles between their blocks allow a link.  An audit compares a fixed number
+of vectors with all others; as long as it finds links that the search missed, the search goes on
+with longer lists.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from quarry.llm.staging import staged
 #: Vectors that meet in one task at once; larger groups are split at random.
 MEETING = 64
 BLOCK = 256
-AUDITED = 256
+AUDITED = 2048
+#: Blocks whose centres are compared in one task at once.
+CENTRES = 2048
 #: One-byte vectors misjudge a cosine by less than this.
 COARSE = 0.03
 
@@ -35,8 +38,9 @@ def similar_vector_classes(vectors: DataFrame, threshold: float = 0.9, neighbour
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``vectors`` (vec_id, embedding).
 
     Two vectors are linked if their cosine is at least ``threshold``; a component is what links
-    connect, named by its smallest id.  The search ends when the audit finds at most the share
-    ``missed`` of the true links to lead to another component.  Vectors that are null or zero, hold a null
+    connect, named by its smallest id.  The search ends when the audited vectors miss on average at
+    most the share ``missed`` of their links to another component; those with few links and those
+    with many are judged apart.  Vectors that are null or zero, hold a null
     or non-finite component, or have another length than most link with nothing.  Rows that repeat
     a vector are linked to each other.  Other columns are not read; an empty table gives an
     empty result.
@@ -52,19 +56,18 @@ def similar_vector_classes(vectors: DataFrame, threshold: float = 0.9, neighbour
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .mapInArrow(_units, "node long, vec_id long, copies long, unit binary, coarse binary"), "vectors")
 
-    queries = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "unit").toPandas()
-    asked = spark.sparkContext.broadcast((queries["node"].to_numpy(np.int64), _matrix(queries["unit"], np.float64)))
-    lists, audited = _first_lists(nodes, neighbours), None
+    lists = _first_lists(nodes, neighbours)
     while True:
         lists = _descend(lists, nodes, neighbours)
         links = _checked(lists.where(F.col("cosine") >= threshold - COARSE), nodes, threshold)
-        if audited is None:
-            audited = staged(nodes.mapInArrow(_audit(asked, threshold), "a long, b long"), "audit")
         components = connected_components(links)
-        ends = audited.join(components.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left") \
-            .join(components.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
-        lost, true = ends.agg(F.count_if(~F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))), F.count("*")).first()
-        if lost <= missed * true:
+        full = lists.where(F.col("least") >= threshold - COARSE).select(F.col("a").alias("node")).distinct()
+        across = _links_across(nodes.select("node", "unit").join(full, "node").join(components, "node"), threshold)
+        if not across.isEmpty():
+            components = connected_components(links.union(across))
+        true, lost = _audit(nodes, components, threshold)
+        many = true > neighbours
+        if all((lost[group] / true[group]).sum() <= missed * group.sum() for group in (many, ~many)):
             break
         neighbours *= 2
 
@@ -197,18 +200,91 @@ def _checked(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
                   .mapInArrow(run, "a long, b long"), "vector-links")
 
 
-def _audit(asked, threshold: float):
+def _links_across(crowded: DataFrame, threshold: float) -> DataFrame:
+    """A link (a, b) for every two blocks of different components that have one.
+
+    ``crowded`` (node, unit, component) is cut into blocks of one component each.  Two blocks can only
+    have a link if their centres are no further apart than their radii and the link's angle together.
+    """
+    sizes = crowded.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    crowded = staged(crowded.join(sizes, "component").select(
+        F.xxhash64("component", F.pmod(F.xxhash64("node"), "parts")).alias("block"), "component", "node", "unit"), "crowded")
+    balls = staged(crowded.groupBy("block", "component").agg(F.collect_list("unit").alias("units"))
+                   .mapInArrow(_balls, "block long, component long, centre binary, radius double"), "balls")
+    groups = max(-(-balls.count() // CENTRES), 1)
+    own = F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int")
+    near = (balls.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+            .groupBy(F.least("own", "other"), F.greatest("own", "other"))
+            .agg(F.collect_list(F.struct("block", "component", "centre", "radius")).alias("met")).select("met")
+            .mapInArrow(_near(np.arccos(threshold)), "low long, high long").distinct())
+    met = (staged(near, "near-blocks").withColumn("block", F.explode(F.array("low", "high"))).join(crowded, "block")
+           .groupBy("low", "high").agg(F.collect_list(F.struct("node", "component", "unit")).alias("met")).select("met"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, units = asked.value
         for batch in batches:
-            if batch.num_rows:
-                own = batch["node"].to_numpy()
-                q, x = np.nonzero((units @ _matrix(batch["unit"].to_pylist(), "<f8").T >= threshold) & (queries[:, None] != own))
-                yield pa.RecordBatch.from_arrays([pa.array(queries[q]), pa.array(own[x])], ["a", "b"])
+            for group in batch["met"]:
+                node, component = (group.values.field(c).to_numpy() for c in ("node", "component"))
+                x = _matrix(group.values.field("unit").to_pylist(), "<f8")
+                a, b = np.nonzero((x @ x.T >= threshold) & (component[:, None] != component))
+                yield pa.RecordBatch.from_arrays([pa.array(node[a[:1]]), pa.array(node[b[:1]])], ["a", "b"])
+
+    return staged(met.mapInArrow(run, "a long, b long"), "links-across")
+
+
+def _balls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The centre of each block, and the largest angle between it and a vector of the block."""
+    for batch in batches:
+        centres, radii = [], []
+        for units in batch["units"]:
+            x = _matrix(units.values.to_pylist(), "<f8")
+            centre = x.mean(0)
+            length = np.sqrt(centre @ centre)
+            centre = centre / length if length > 1e-6 else x[0]
+            centres.append(centre.tobytes())
+            radii.append(float(np.arccos(np.clip(x @ centre, -1, 1)).max()))
+        yield pa.RecordBatch.from_arrays([batch["block"], batch["component"], pa.array(centres, pa.binary()), pa.array(radii, pa.float64())],
+                                         ["block", "component", "centre", "radius"])
+
+
+def _near(angle: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch["met"]:
+                block, component, radius = (group.values.field(c).to_numpy() for c in ("block", "component", "radius"))
+                x = _matrix(group.values.field("centre").to_pylist(), "<f8")
+                apart = np.arccos(np.clip(x @ x.T, -1, 1))
+                # Rounding moves small angles by less than 1e-6.
+                a, b = np.nonzero((apart <= radius[:, None] + radius + angle + 1e-6) & (component[:, None] != component)
+                                  & (block[:, None] < block))
+                yield pa.RecordBatch.from_arrays([pa.array(block[a]), pa.array(block[b])], ["low", "high"])
 
     return run
 
 
+def _audit(nodes: DataFrame, components: DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each audited vector that has links: how many, and how many of them lead to another component."""
+    placed = nodes.select("node", "unit").join(components, "node", "left").select(
+        "node", "unit", F.coalesce("component", "node").alias("component"))
+    queries = placed.orderBy(F.xxhash64("node")).limit(AUDITED).toPandas()
+    asked = nodes.sparkSession.sparkContext.broadcast(
+        (queries["node"].to_numpy(np.int64), queries["component"].to_numpy(np.int64), _matrix(queries["unit"], np.float64)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, component, units = asked.value
+        true, lost = np.zeros(len(node), np.int64), np.zeros(len(node), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                linked = (units @ _matrix(part["unit"].to_pylist(), "<f8").T >= threshold) & (node[:, None] != part["node"].to_numpy())
+                true += linked.sum(1)
+                lost += (linked & (component[:, None] != part["component"].to_numpy())).sum(1)
+        yield pa.RecordBatch.from_arrays([pa.array(c[true > 0]) for c in (node, true, lost)], ["node", "true", "lost"])
+
+    found = (placed.mapInArrow(run, "node long, true long, lost long").groupBy("node")
+             .agg(F.sum("true").alias("true"), F.sum("lost").alias("lost")).toPandas())
+    return found["true"].to_numpy(np.int64), found["lost"].to_numpy(np.int64)
+
+
 def _link_counts(components: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``n``, the rows it is linked to within its component, from meetings of blocks."""
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

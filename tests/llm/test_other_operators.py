@@ -79,6 +79,17 @@ def test_similar_vectors_match_all_pairs(spark):
     assert similar_vectors.similar_vector_classes(vectors.limit(0)).count() == 0
 
 
+def test_tight_groups_that_link_to_each_other_are_one_component(spark):
+    rng = np.random.default_rng(2)
+    large, first, other = np.linalg.qr(rng.standard_normal((24, 3)))[0].T
+    second = 0.91 * first + np.sqrt(1 - 0.91**2) * other
+    points = np.concatenate([c + 0.0005 * rng.standard_normal((n, 24)) for c, n in ((large, 600), (first, 15), (second, 15))]
+                            + [rng.standard_normal((500, 24))])
+    vectors = spark.createDataFrame([(k, [float(x) for x in p]) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in similar_vectors.similar_vector_classes(vectors).collect()}
+    assert all(found[k]["component_id"] == 600 and found[k]["n_links"] == 29 for k in range(600, 630))
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, corpus, tmp_path):
     corpus.write.parquet(str(tmp_path / "documents.parquet"))
     corpus.select("doc_id", F.lit(1).alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
