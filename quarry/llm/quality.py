@@ -6,7 +6,7 @@ vocabulary word is of fixed size and travels to the documents, and so do the mos
 frequent word pairs, up to ``COMMON``.  The other pairs grow with the corpus and stay spread over shards: documents
 send their remaining pairs there, packed, and get back sums of log probabilities.
 
-Limits come from trusted documents that the model has not counted, by language.
+Limits come from all trusted documents, by language: each is scored by a model that has not counted it.
 """
 
 from __future__ import annotations
@@ -24,12 +24,10 @@ from quarry.llm.staging import body, documents, shuffle_partitions, staged
 
 VOCABULARY = 16_382
 COMMON = 300_000
-#: One trusted document in so many is held out to set the limits.
+#: Trusted documents are held out in so many parts, one after the other, to set the limits.
 HELD_OUT = 5
 #: So many words at the language's average are added to each document, which keeps short ones from extremes.
 PRIOR_WORDS = 30
-#: A language with fewer held-out documents uses the limit of all languages together.
-LEAST_HELD_OUT = 100
 #: Trusted ids up to this number are sent to the documents; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 UNKNOWN, START, WIDTH = VOCABULARY, VOCABULARY + 1, VOCABULARY + 2
@@ -39,20 +37,29 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
     """``doc_id``, ``lang``, ``document`` (hash of id and text), ``n_words``, ``perplexity``, ``highest`` and ``kept`` of every row.
 
     ``trusted`` lists the ids of trusted documents.  ``highest`` is ``slack`` times the ``quantile`` of
-    perplexity among held-out trusted documents of the row's language; a null language is a
-    language of its own.  Documents above it are not kept.  Texts without words, null texts
-    included, have no perplexity and are kept, and so is everything if no text is trusted.
+    perplexity among the trusted documents of the row's language, however few, each scored by a model
+    without it; a null language is a language of its own.  Documents above it are not kept.  Texts
+    without words, null texts included, have no perplexity and are kept, and so is every text of a
+    language without trusted text.
     Repeated rows are scored alike; other columns are not read.
     """
-    spark = docs.sparkSession
     ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
     if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     texts = (docs.select("doc_id", F.col("lang").cast("string").alias("lang"), body().alias("text"))
              .join(ids, "doc_id", "left")
              .select("doc_id", "lang", F.xxhash64("doc_id", "text").alias("document"), F.col("text").cast("binary").alias("text"),
-                     F.when(F.col("trusted"), F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).alias("held_out")))
-    counted = texts.where("held_out = false")
+                     F.when(F.col("trusted"), F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT))).alias("part")))
+    total = _losses(texts, texts.where("part != 0"))
+    held = total.where("part = 0")
+    for part in range(1, HELD_OUT):
+        held = held.union(_losses(texts.where(F.col("part") == part), texts.where(F.col("part") != part)))
+    return _judged(total, held, quantile, slack)
+
+
+def _losses(texts: DataFrame, counted: DataFrame) -> DataFrame:
+    """The number of words and the loss of each of ``texts`` under a model of ``counted``."""
+    spark = texts.sparkSession
     words = staged(counted.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     known = np.sort(_most_frequent(words, VOCABULARY)[0].view(np.uint64))
     pairs = staged(counted.mapInArrow(_pair_counts(known), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
@@ -60,31 +67,27 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99,
 
     shards = shuffle_partitions(spark)
     scored = staged(texts.mapInArrow(_scored(model, shards), (
-        "row long, doc_id long, lang string, document long, held_out boolean, n_words long, loss double, "
+        "row long, doc_id long, lang string, document long, part long, n_words long, loss double, "
         "shard int, block long, rows binary, sizes binary, pairs binary")), "scored")
     asked = scored.where("shard is not null").select("shard", "block", "rows", "sizes", "pairs")
     rare = pairs.select(_shard(F.col("pair"), shards).alias("shard"), "pair", "n")
     answers = (asked.groupBy("shard").cogroup(rare.groupBy("shard")).applyInArrow(_answered(model), "block long, rows binary, losses binary")
                .groupBy("block").agg(F.collect_list(F.struct("rows", "losses")).alias("answers")).select("answers")
                .mapInArrow(_summed, "row long, more double"))
-    total = staged(scored.where("shard is null").join(answers, "row", "left").select(
-        "doc_id", "lang", "document", "held_out", "n_words", (F.col("loss") + F.coalesce("more", F.lit(0.0))).alias("loss")), "losses")
-    return _judged(total, quantile, slack)
+    return staged(scored.where("shard is null").join(answers, "row", "left").select(
+        "doc_id", "lang", "document", "part", "n_words", (F.col("loss") + F.coalesce("more", F.lit(0.0))).alias("loss")), "losses")
 
 
-def _judged(total: DataFrame, quantile: float, slack: float) -> DataFrame:
-    held = total.where("held_out and n_words > 0")
+def _judged(total: DataFrame, held: DataFrame, quantile: float, slack: float) -> DataFrame:
+    held = held.where("n_words > 0")
     average = held.agg(F.sum("loss") / F.sum("n_words")).first()[0]
-    own = held.groupBy("lang").agg((F.sum("loss") / F.sum("n_words")).alias("usual"), F.count("*").alias("held"))
-    level = F.when(F.col("held") >= LEAST_HELD_OUT, F.col("usual")).otherwise(F.lit(average).cast("double"))
-    slim = total.join(own.withColumnRenamed("lang", "own"), F.col("lang").eqNullSafe(F.col("own")), "left")
+    own = held.groupBy(F.col("lang").alias("own")).agg((F.sum("loss") / F.sum("n_words")).alias("usual"))
+    level = F.coalesce("usual", F.lit(average).cast("double"))
     perplexity = F.when(F.col("n_words") > 0, F.exp((F.col("loss") + PRIOR_WORDS * level) / (F.col("n_words") + PRIOR_WORDS)))
-    slim = slim.withColumn("perplexity", perplexity).drop("own", "usual")
-    held = slim.where("held_out and perplexity is not null")
-    everywhere = held.agg(F.percentile_approx("perplexity", quantile, 10_000)).first()[0]
-    limits = held.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit")).withColumnRenamed("lang", "own")
-    highest = slack * F.when(F.col("held") >= LEAST_HELD_OUT, F.col("limit")).otherwise(F.lit(everywhere).cast("double"))
-    return (slim.join(limits, F.col("lang").eqNullSafe(F.col("own")), "left").withColumn("highest", highest)
+    slim, held = (x.join(own, F.col("lang").eqNullSafe(F.col("own")), "left").withColumn("perplexity", perplexity).drop("own", "usual")
+                  for x in (total, held))
+    limits = held.groupBy(F.col("lang").alias("own")).agg((slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("highest"))
+    return (slim.join(limits, F.col("lang").eqNullSafe(F.col("own")), "left")
             .select("doc_id", "lang", "document", "n_words", "perplexity", "highest",
                     F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True)).alias("kept")))
 
@@ -186,7 +189,7 @@ def _looked_up(pairs: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.n
 
 def _scored(model, shards: int):
     """A row for each document with the loss of its common pairs, and rows that ask the shards for the rest."""
-    names = ["row", "doc_id", "lang", "document", "held_out", "n_words", "loss", "shard", "block", "rows", "sizes", "pairs"]
+    names = ["row", "doc_id", "lang", "document", "part", "n_words", "loss", "shard", "block", "rows", "sizes", "pairs"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, number = model.value, TaskContext.get().partitionId() << 40
@@ -213,7 +216,7 @@ def _scored(model, shards: int):
                 ask.append((int(one), number, rows[row[start:end][first]].astype("<i8").tobytes(),
                             (end_ - first).astype("<u4").tobytes(), pairs[start:end].astype("<u4").tobytes()))
             if ask:
-                types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.float64())
+                types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(ask), t) for t in types]
                     + [pa.array(c, t) for c, t in zip(zip(*ask), (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))], names)

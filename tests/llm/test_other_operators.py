@@ -55,6 +55,17 @@ def test_quality_keeps_clean_text_and_drops_junk(spark, corpus, empty):
     assert quality.quality_scores(empty, corpus.select("doc_id")).count() == 0
 
 
+def test_quality_judges_small_languages_by_their_own_text(spark):
+    draw = random.Random(4)
+    # Made-up texts: the small language "xx" has many more words than "en", and "yy" has no trusted text.
+    words = {"en": [f"e{k}" for k in range(50)], "xx": [f"x{k}" for k in range(3000)], "yy": [f"y{k}" for k in range(3000)]}
+    langs = ["en"] * 600 + ["xx"] * 80 + ["yy"] * 20
+    rows = [(k, " ".join(draw.choices(words[lang], k=100)), lang) for k, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    scores = quality.quality_scores(docs, docs.where("doc_id < 640").select("doc_id")).toPandas()
+    assert scores[scores["doc_id"] >= 640].groupby("lang")["kept"].mean().to_dict() == {"xx": pytest.approx(1, abs=0.1), "yy": 1}
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((8, 24))
