@@ -262,9 +262,11 @@ def good_documents(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids that reviewers labelled as good and never as bad."""
+    """Ids that reviewers labelled as good and never as bad or toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
+    toxic = F.coalesce("toxic", F.lit(0)) if "toxic" in labels.columns else F.lit(0)
+    return (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max(toxic).alias("toxic"))
+            .where("quality = 1 and toxic = 0").select("doc_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,12 @@ def test_quality_judges_small_languages_by_their_own_text(spark):
     assert scores[scores["doc_id"] >= 640].groupby("lang")["kept"].mean().to_dict() == {"xx": pytest.approx(1, abs=0.1), "yy": 1}
 
 
+def test_toxic_text_is_not_trusted(spark, tmp_path):
+    labels = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, None), (5, 1, 0), (5, 1, 1)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert {r["doc_id"] for r in quality.trusted_ids(spark, str(tmp_path)).collect()} == {1, 4}
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((8, 24))
