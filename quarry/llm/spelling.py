@@ -51,25 +51,28 @@ def near_words(words: DataFrame, symbols: int = 7) -> DataFrame:
     Each pair of reduced words is sought from one side only: from the longer word by a deletion, or else
     from the one whose replaced symbol is the smaller.
     """
-    long = F.length("word") > LONG
-    named = words.withColumn("name", F.when(long, F.concat(F.lit("#"), F.sha2("word", 256))).otherwise(F.col("word")))
-    fields = "key long, name string, n long"
-    near = named.mapInArrow(_neighbourhood(symbols), fields).toDF("key", "a", "n_a")
-    own = named.mapInArrow(_reduced(symbols), fields).toDF("key", "b", "n_b")
-    # A pair of equal reduced words meets in both orders.
+    letters = F.char_length("word")
     one_edit = "levenshtein(a, b, 1) = 1 and (char_length(a) != char_length(b) or not same or a < b)"
-    met = near.withColumn("same", F.col("n_a") < 0).withColumn("n_a", F.abs("n_a")).join(own, "key")
-    digest = "a like '#%' or b like '#%'"
-    short = met.where(f"not ({digest})").where(one_edit)
-    texts = named.where(long).select("name", F.col("word").alias("text"))
-    spelt = (met.where(digest).join(texts.toDF("a", "text_a"), "a", "left").join(texts.toDF("b", "text_b"), "b", "left")
-             .withColumn("a", F.coalesce("text_a", "a")).withColumn("b", F.coalesce("text_b", "b")).where(one_edit))
-    pairs = short.select("a", "b", "n_a", "n_b").union(spelt.select("a", "b", "n_a", "n_b"))
+    pairs = _met(words.where(letters <= LONG).withColumn("name", F.col("word")), symbols).where(one_edit)
+    digests = words.where(letters >= LONG).withColumn("name", F.sha2("word", 256))
+    texts = digests.select("name", "word")
+    long_pairs = (_met(digests, symbols).withColumnsRenamed({"a": "digest_a", "b": "digest_b"})
+                  .join(texts.toDF("digest_a", "a"), "digest_a").join(texts.toDF("digest_b", "b"), "digest_b")
+                  .where(one_edit).where((F.char_length("a") > LONG) | (F.char_length("b") > LONG)))
+    pairs = pairs.select("a", "b", "n_a", "n_b").union(long_pairs.select("a", "b", "n_a", "n_b"))
     both = F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("n_a").alias("n"), F.col("b").alias("near"), F.col("n_b").alias("near_n")),
                              F.struct(F.col("b").alias("word"), F.col("n_b").alias("n"), F.col("a").alias("near"), F.col("n_a").alias("near_n"))))
     return pairs.select(both.alias("pair")).select("pair.*")
 
 
+def _met(named: DataFrame, symbols: int) -> DataFrame:
+    """Names ``a`` and ``b`` of words whose reduced words are at most one edit apart; those of ``same`` reduced words meet in both orders."""
+    fields = "key long, name string, n long"
+    near = named.mapInArrow(_neighbourhood(symbols), fields).toDF("key", "a", "n")
+    own = named.mapInArrow(_reduced(symbols), fields).toDF("key", "b", "n_b")
+    return near.join(own, "key").select("a", "b", F.abs("n").alias("n_a"), "n_b", (F.col("n") < 0).alias("same"))
+
+
 def spelling_forms(words: DataFrame, times: int = 10, symbols: int = 7) -> DataFrame:
     """For every word its usual ``form``: the near word of largest count, if that is ``times`` the word's own or more.
 
