@@ -23,6 +23,8 @@ from quarry.llm.staging import body, documents, staged
 BANDS, ROWS = 16, 4
 #: A block of texts that meets another holds about so many texts, and about so many shingles.
 BLOCK, BLOCK_SHINGLES = 256, 500_000
+#: A bucket of more blocks than this is reduced before its blocks meet.
+MEETINGS = 32
 #: Shingles that are compared at once.
 COLUMNS = 4096
 
@@ -95,25 +97,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
                                        F.first(F.size("shingles")).alias("size"))
     buckets = texts.select("node", "size", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
-    members = staged(buckets.join(staged(shared, "buckets"), "bucket").select("bucket", "node", "size", "leader"), "members")
+    members = staged(buckets.join(staged(shared, "buckets"), "bucket").select("bucket", "node", "size", "n", "leader"), "members")
     candidates = members.select("node").distinct()
     sets = staged(signed.select("node", "shingles").join(candidates, "node", "left_semi")
                   .groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
 
     links = similar_pairs(members.select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, similarity)
     components = connected_components(links)
-    while True:
-        apart = _apart(members, components)
-        homes, blocks = _blocks(apart)
-        if blocks.where("home = 0 and parts > 1").isEmpty():
-            break
-        # Large buckets shrink first: every member meets one text of the next component.
-        pairs = apart.join(_next_component(apart), ["bucket", "component"]).select(F.col("node").alias("a"), "b")
+    apart = _apart(members.where("n > 2"), components)  # a bucket of two has had its only comparison
+    homes, blocks = _blocks(apart)
+    # Very large buckets shrink first, as their blocks would have to meet too many others: every text meets one
+    # of the next component.  Components only merge, so a bucket that holds a single one is done.
+    while not (crowded := blocks.where(F.expr("home = 0") & (F.col("parts") > MEETINGS))).isEmpty():
+        large = apart.join(crowded, "bucket", "left_semi")
+        pairs = large.join(_next_component(large), ["bucket", "component"]).select(F.col("node").alias("a"), "b")
         fresh = similar_pairs(pairs, sets, similarity)
         if fresh.isEmpty():
             break
         links = links.union(fresh)
         components = connected_components(links)
+        apart = _apart(apart, components)
+        homes, blocks = _blocks(apart)
     across = _links_across(apart, homes, blocks, sets, similarity)
     if not across.isEmpty():
         components = connected_components(links.union(across))
@@ -132,7 +136,8 @@ def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
     """
     classes = near_duplicate_classes(docs, **options)
     leading = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("leading")).distinct()
-    return docs.join(leading, F.col("doc_id").eqNullSafe(F.col("leading")), "left_semi")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(leading, F.col("row.doc_id").eqNullSafe(F.col("leading")), "left_semi").select("row.*")
 
 
 def _next_component(labelled: DataFrame) -> DataFrame:

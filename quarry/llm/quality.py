@@ -258,7 +258,8 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def good_documents(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
     """The documents that are not above their language's highest perplexity, with all their columns."""
     rejected = quality_scores(docs, trusted, **options).where("not kept").select("document").distinct()
-    return docs.join(rejected, F.xxhash64(F.col("doc_id"), body()) == F.col("document"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id"), body()).alias("document"))
+    return rows.join(rejected, "document", "left_anti").select("row.*")
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:

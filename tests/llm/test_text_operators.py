@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import fingerprints, line_dedup, near_duplicates, packing, repeated_passages, token_archive
+from quarry.llm import fingerprints, line_dedup, near_duplicates, packing, quality, repeated_passages, token_archive
 from quarry.llm.tokens import text_encoder, tokenizer_file
 
 
@@ -108,7 +108,18 @@ def test_near_duplicate_classes(corpus, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
-def test_near_duplicates_are_found_within_a_large_template_family(spark):
+def test_columns_of_the_input_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "one text", 5, 6), (2, "one text", 7, 8), (3, None, 9, 9)], "doc_id long, text string, leading int, document int")
+    kept = near_duplicates.one_of_each_class(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "one text", 5, 6), (3, None, 9, 9)]
+    assert quality.good_documents(docs.withColumn("lang", F.lit("en")), docs.select("doc_id")).columns == [*docs.columns, "lang"]
+
+
+@pytest.mark.parametrize("meetings", [32, 1])
+def test_near_duplicates_are_found_within_a_large_template_family(spark, monkeypatch, meetings):
+    monkeypatch.setattr(near_duplicates, "MEETINGS", meetings)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)
     # Made-up forms: any two have about 0.7 of their shingles in common, but the few that are hardly filled in have 0.85.
     template = " ".join(f"t{k}" for k in range(144))
     texts = [" ".join([template, *(f"o{k}x{n}" for n in range(12 if k % 75 == 7 else 36))]) for k in range(300)]
