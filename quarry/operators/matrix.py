@@ -10,9 +10,11 @@ S x S matrix for S samples and never a feature row.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -45,6 +47,67 @@ def bh_adjust(df: DataFrame, p: str, key: str, name: str = "adj_p", partitions:
     return out.unionByName(df.filter(F.col(p).isNull()).withColumn(name, F.lit(None).cast("double")))
 
 
+@dataclass(frozen=True)
+class Design:
+    """A model matrix: one row per sample, one column per term."""
+
+    samples: list[str]
+    terms: list[str]
+    matrix: np.ndarray
+
+
+def factor_design(samples: DataFrame, sample: str, factors: dict[str, str]) -> Design:
+    """An intercept and one indicator for each level of each factor, but for its baseline.
+
+    ``factors`` maps columns to baseline levels.  A term is named by its column and level joined.
+    """
+    rows = samples.select(F.col(sample).alias("_sample"), *factors).distinct().orderBy("_sample").collect()
+    levels = {f: sorted({r[f] for r in rows}) for f in factors}
+    for factor, baseline in factors.items():
+        if baseline not in levels[factor]:
+            raise ValueError(f"no chosen sample has {factor} = {baseline!r}, its baseline")
+    chosen = [(f, level) for f in factors for level in levels[f] if level != factors[f]]
+    matrix = np.array([[1.0, *(float(r[f] == level) for f, level in chosen)] for r in rows])
+    return Design([r["_sample"] for r in rows], ["(Intercept)", *(f"{f}{level}" for f, level in chosen)], matrix)
+
+
+def feature_fits(long: DataFrame, feature: str, sample: str, value: str, design: Design) -> DataFrame:
+    """Least squares of every feature's values on ``design``: one row per feature and term.
+
+    A feature is fitted on its non-null values.  Features that lack the same samples are solved together, and their
+    common design is checked once: without spare values (``df`` below 1) or with terms that the values
+    cannot tell apart there are no rows.  A feature of equal values has a ``std_error`` of 0 and no ``t_value``.
+    """
+    matrix, terms = design.matrix, np.array(design.terms)
+
+    def fit(batches):
+        for batch in batches:
+            names = batch.column(0)
+            y = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(names), len(matrix))
+            patterns, of = np.unique(np.packbits(np.isfinite(y), axis=1), axis=0, return_inverse=True)
+            for k in range(len(patterns)):
+                same = np.flatnonzero(of.ravel() == k)
+                present = np.isfinite(y[same[0]])
+                x, df = matrix[present], int(present.sum()) - len(terms)
+                if df < 1 or np.linalg.matrix_rank(x) < len(terms):
+                    continue
+                values = y[same][:, present]
+                level = values[:, :1]  # least squares on the distance from the first value: equal values leave exact zeros
+                solver = np.linalg.pinv(x)
+                beta = (values - level) @ solver.T
+                rss = ((values - level - beta @ x.T) ** 2).sum(1)
+                beta[:, 0] += level[:, 0]
+                error = np.sqrt(rss[:, None] / df * (solver**2).sum(1))
+                t = np.divide(beta, error, out=np.full_like(beta, np.nan), where=error > 0)
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(np.repeat(same, len(terms)))), pa.array(np.tile(terms, len(same)).tolist(), pa.string()), pa.array(beta.ravel()),
+                     pa.array(error.ravel()), pa.array(np.full(beta.size, df, np.int32)), pa.array(t.ravel(), from_pandas=True)],
+                    [feature, "term", "estimate", "std_error", "df", "t_value"])
+
+    rows = sample_matrix(long, feature, sample, value, design.samples)
+    return rows.mapInArrow(fit, f"{feature} string, term string, estimate double, std_error double, df int, t_value double")
+
+
 def sample_matrix(long: DataFrame, feature: str, sample: str, value: str, samples: list[str]) -> DataFrame:
     """One row per feature with its values as an array in ``samples`` order (NULL where missing)."""
     spark = long.sparkSession

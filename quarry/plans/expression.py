@@ -9,6 +9,7 @@ sample matrix summed over probes by the executors.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions import distributions as D
 from quarry.operators import matrix as M
 from quarry.operators.relational import crosstab_margins, join_lookup
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 FOLD_CHANGE = math.log2(1.5)
@@ -102,14 +104,13 @@ def two_group_tests(long: DataFrame, group: str, a: str, b: str) -> DataFrame:
     g = long.filter(y.isNotNull()).groupBy("probe_id").agg(
         F.first("gene_symbol", ignorenulls=True).alias("gene_symbol"),
         F.count_if(in_a).alias("na"), F.count_if(in_b).alias("nb"),
-        F.sum(F.when(in_a, y)).alias("sa"), F.sum(F.when(in_b, y)).alias("sb"),
-        F.sum(F.when(in_a, y * y)).alias("qa"), F.sum(F.when(in_b, y * y)).alias("qb"))
+        F.avg(F.when(in_a, y)).alias("ma"), F.avg(F.when(in_b, y)).alias("mb"),
+        # centred moments: equal values have a variance of exactly zero
+        F.var_pop(F.when(in_a, y)).alias("va"), F.var_pop(F.when(in_b, y)).alias("vb"))
     g = g.filter((F.col("na") >= 2) & (F.col("nb") >= 2))
-    ma, mb = F.col("sa") / F.col("na"), F.col("sb") / F.col("nb")
-    ssa = F.col("qa") - F.col("sa") * F.col("sa") / F.col("na")
-    ssb = F.col("qb") - F.col("sb") * F.col("sb") / F.col("nb")
+    ma, mb = F.col("ma"), F.col("mb")
     df = F.col("na") + F.col("nb") - 2
-    s2 = (ssa + ssb) / df
+    s2 = (F.col("va") * F.col("na") + F.col("vb") * F.col("nb")) / df
     se = F.sqrt(s2 * (1 / F.col("na") + 1 / F.col("nb")))
     return g.select("probe_id", "gene_symbol", (ma - mb).alias("log_fc"), F.try_divide(ma - mb, se).alias("t"),
                     df.cast("double").alias("df"), s2.alias("s2"),
@@ -144,14 +145,13 @@ def smoking_fits(long: DataFrame) -> DataFrame:
     g = long.filter((F.col("tissue") == "tumor") & y.isNotNull()).groupBy("probe_id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(c).alias(f"n_{k}") for k, c in (("c", cur), ("f", form), ("z", nev))],
-        *[F.sum(F.when(c, y)).alias(f"s_{k}") for k, c in (("c", cur), ("f", form), ("z", nev))],
-        *[F.sum(F.when(c, y * y)).alias(f"q_{k}") for k, c in (("c", cur), ("f", form), ("z", nev))])
+        *[F.avg(F.when(c, y)).alias(f"m_{k}") for k, c in (("c", cur), ("f", form), ("z", nev))],
+        *[F.var_pop(F.when(c, y)).alias(f"v_{k}") for k, c in (("c", cur), ("f", form), ("z", nev))])
     ok = ((F.col("n") >= 4) & (F.col("n_c") > 0) & (F.col("n_c") < F.col("n")) & (F.col("n_f") > 0)
           & (F.col("n_f") < F.col("n")) & (F.col("n_z") > 0) & (F.col("n_c") + F.col("n_f") + F.col("n_z") == F.col("n")))
     g = g.filter(ok)
-    mean = {k: F.col(f"s_{k}") / F.col(f"n_{k}") for k in ("c", "f", "z")}
-    rss = sum((F.col(f"q_{k}") - F.col(f"s_{k}") * F.col(f"s_{k}") / F.col(f"n_{k}") for k in ("c", "f", "z")),
-              F.lit(0.0))
+    mean = {k: F.col(f"m_{k}") for k in ("c", "f", "z")}
+    rss = sum((F.col(f"v_{k}") * F.col(f"n_{k}") for k in ("c", "f", "z")), F.lit(0.0))
     df = F.col("n") - 3
     sigma = F.sqrt(rss / df)
     unscaled = 1 / F.col("n_c") + 1 / F.col("n_z")
@@ -168,6 +168,28 @@ def probe_smoking_fits(spark: SparkSession, folder: str) -> DataFrame:
     return fits.select("probe_id", "intercept", "coef_current", "coef_former", "sigma", "df", "t_current", "p_current")
 
 
+#: Factors of the default probe model with their baseline levels.
+PROBE_DESIGN = {"tissue": "normal", "individual": "never smoker", "gender": "female"}
+
+
+def probe_design_fits(spark: SparkSession, folder: str, factors: dict[str, str] | None = None,
+                      chosen: str = "true") -> DataFrame:
+    """One linear model per probe of log2 expression on the given sample factors, so that each effect is adjusted for the others.
+
+    ``factors`` maps sample columns to baseline levels; ``chosen`` is a SQL condition on samples.  Samples
+    without a level in some factor are left out.
+    """
+    factors = PROBE_DESIGN if factors is None else factors
+    samples = read_table(spark, folder, "samples").where(chosen).dropna(subset=list(factors))
+    design = M.factor_design(samples, "sample_id", factors)
+    values = read_table(spark, folder, "expression").withColumn("y", log2_value())
+    fits = M.feature_fits(values, "probe_id", "sample_id", "y", design)
+    fits = materialize(fits.withColumn("p_value", D.t_two_sided_udf("t_value", F.col("df").cast("double"))), "probe-fits")
+    adjusted = [M.bh_adjust(fits.where(F.col("term") == term), "p_value", "probe_id") for term in design.terms]
+    return functools.reduce(DataFrame.unionByName, adjusted).select(
+        "probe_id", "term", "estimate", "std_error", "df", "t_value", "p_value", "adj_p")
+
+
 def moderate(tests: DataFrame, coef: str, s2: str, df: str, unscaled: str) -> DataFrame:
     """Empirical-Bayes moderated t: probe variances shrunk toward a prior estimated from all probes."""
     d0, s02 = M.squeeze_prior_distributed(tests, s2, df)

@@ -62,7 +62,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     timezone and main.temp.  Any other field of the wrong type is NULL in the observation.
     """
     # As the only element of an array the body must be valid to its end, and it must be a single value.
-    parsed = payloads.withColumn("_all", F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ArrayType(BODY_SCHEMA)))
+    # Exploding a one-element array makes the parsed value a column of its own, so later tests don't parse again.
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ArrayType(BODY_SCHEMA))
+    parsed = payloads.select("*", F.explode(F.array(whole)).alias("_all"))
     parsed = parsed.withColumn("_obs", F.when(F.size("_all") == 1, F.get("_all", 0))).drop("_all")
     o = F.col("_obs")
     reason = (F.when(F.col("body").isNull() | o.isNull(), F.lit("invalid_json"))
