@@ -11,17 +11,21 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import math
+import statistics
 
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import neural
-from quarry.operators.ordering import stratified_test_flags
+from quarry.operators.kernel import RbfFeatures
+from quarry.operators.ordering import kfold_assign, stratified_test_flags
 from quarry.operators.relational import histogram
-from quarry.session import checkpoint_dir
+from quarry.operators.selection import Family, best_setting, described, fold_accuracies, mean, refit
+from quarry.session import checkpoint_dir, materialize, scratch_path
 from quarry.sources.tables import read_table
 
 YES_NO = ["Partner", "Dependents", "PhoneService", "MultipleLines", "OnlineSecurity", "OnlineBackup",
@@ -188,6 +192,50 @@ def churn_mlp_classifier(spark: SparkSession, folder: str, epochs: int = 100, se
                          F.col("label").alias("Churn"))
 
 
+def model_families(trees_depth: int = 8, seed: int = 42) -> dict[str, Family]:
+    """The classifiers that the churn search compares, with their grids."""
+    def svm(p, n):
+        linear = {"regParam": 1.0 / (p["C"] * n), "standardization": False, "maxIter": 100, "tol": 1e-4}
+        if p["kernel"] == "linear":
+            return LinearSVC(**linear)
+        return Pipeline(stages=[RbfFeatures(gamma=1.0 / 26, landmarks=200, seed=seed), LinearSVC(featuresCol="kernel_features", **linear)])
+
+    return {
+        "svm": Family(svm, {"C": [1, 10, 20], "kernel": ["linear", "rbf"]}),
+        "random_forest": Family(lambda p, n: RandomForestClassifier(numTrees=p["trees"], maxDepth=trees_depth, seed=seed), {"trees": [1, 5, 10]}),
+        "logistic_regression": Family(lambda p, n: LogisticRegression(
+            regParam=1.0 / (p["C"] * n), standardization=False, maxIter=200, tol=1e-7), {"C": [1, 5, 10]}),
+        "naive_bayes_gaussian": Family(lambda p, n: NaiveBayes(modelType="gaussian"), {}),
+        "naive_bayes_multinomial": Family(lambda p, n: NaiveBayes(modelType="multinomial"), {}),
+        "tree": Family(lambda p, n: DecisionTreeClassifier(impurity=p["impurity"], maxDepth=trees_depth, seed=seed), {"impurity": ["entropy", "gini"]}),
+    }
+
+
+def churn_folds(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Features, label and class-balanced fold of every subscriber whose total charges parse, as a stored table."""
+    features = churn_features(read_table(spark, folder, "subscribers")).select("customerID", "features", "label")
+    folds = kfold_assign(features, "label", "customerID", k)
+    # forests draw rows by their place, so every run stores them in the same places
+    return materialize(folds.repartition(8, "customerID").sortWithinPartitions("customerID"), "churn-folds")
+
+
+def churn_model_search(spark: SparkSession, folder: str, families: dict[str, Family] | None = None,
+                       target: str | None = None, parallelism: int = 8) -> DataFrame:
+    """Cross-validated accuracy of every model family and setting on shared folds, to choose a churn model.
+
+    The best setting is fitted again on all rows and saved under ``target``, by default a new folder beside the
+    session's checkpoints; load it with ``PipelineModel`` or the model's own class.  Ties go to the
+    first model name, then to the first setting as text.
+    """
+    families = families or model_families()
+    data = churn_folds(spark, folder)
+    scored = fold_accuracies(data, families, parallelism=parallelism)
+    best = best_setting(scored)
+    refit(data, families, best, target or scratch_path(spark, "churn-model"))
+    rows = [(s["model"], described(s["setting"]), mean(s["accuracies"]), statistics.pstdev(s["accuracies"]), s is best) for s in scored]
+    return spark.createDataFrame(rows, "model string, params string, mean_accuracy double, sd_accuracy double, is_best boolean")
+
+
 def _poisson_weight(u: Column, lam: float, kmax: int = 12) -> Column:
     """Poisson(lam) draw by inverting its CDF at the uniform ``u``."""
     expr = F.lit(kmax)
