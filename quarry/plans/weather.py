@@ -170,6 +170,15 @@ def incremental_ingest(spark: SparkSession, landing: str, folder: str, work: str
     return run_ingest(spark, landing, lookup, f"{work}/observations", f"{work}/quarantine", f"{work}/checkpoint")
 
 
+WEATHER_LATEST_BY_CITY_SQL = f"""
+SELECT city, payload_id, landed_at, {', '.join(c for c in OBSERVATION_COLUMNS if c != 'city')}
+FROM ({WEATHER_PAYLOAD_PARSE_SQL}) JOIN (
+  SELECT payload_id, CAST(CAST(body AS JSON)->>'$.dt' AS BIGINT) AS measured_at FROM weather_payloads WHERE json_valid(body)) USING (payload_id)
+WHERE city IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY measured_at DESC, landed_at DESC, payload_id DESC) = 1
+"""
+
+
 def weather_city_lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Observed cities with no lookup row, and the observations the enrichment join drops for each."""
     obs = observations(read_table(spark, folder, "weather_payloads"), ()).filter(F.col("city").isNotNull())

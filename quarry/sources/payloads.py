@@ -75,7 +75,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def flatten_observations(parsed: DataFrame, keep: list[str]) -> DataFrame:
+def flatten_observations(parsed: DataFrame, keep: list[str | Column]) -> DataFrame:
     """One flat observation row per valid body, with the columns in ``keep`` carried along."""
     o = F.col("_obs")
     tz = o["timezone"]

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,6 +42,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
     return reader.csv(path)
 
 
+def read_positional_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = False) -> DataFrame:
+    """Headerless CSV whose fields belong to the columns of ``schema`` by position.
+
+    Adds ``unreadable``, the text of a line that doesn't fit the schema and null for others, and the name of its
+    ``file``.  Quoted fields keep their spaces and carriage returns.  ``line_breaks`` allows line feeds in them,
+    at the price of one task for each file.
+    """
+    declared = StructType([*schema.fields, StructField("unreadable", StringType())])
+    lines = (spark.read.schema(declared)
+             .option("header", "false")
+             .option("mode", "PERMISSIVE")
+             .option("columnNameOfCorruptRecord", "unreadable")
+             .option("encoding", "UTF-8")
+             .option("multiLine", str(line_breaks).lower())
+             .option("lineSep", "\n")
+             .option("escape", '"')
+             .option("ignoreLeadingWhiteSpace", "false")
+             .option("ignoreTrailingWhiteSpace", "false")
+             .csv(path))
+    return lines.withColumn("file", F.col("_metadata.file_path"))
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
     """Write CSV, keeping leading and trailing spaces of text exactly."""
     (df.write.mode(mode)
