@@ -136,3 +136,21 @@ def kfold_assign(df: DataFrame, label: str, order: str, k: int, fold: str = "fol
     """Class-balanced folds: zero-based position within the label, in ``order``, mod k."""
     ranked = position_within(df, [label], [order], name="_q_pos")
     return ranked.withColumn(fold, ((F.col("_q_pos") - 1) % F.lit(k)).cast("int")).drop("_q_pos")
+
+
+def bootstrap_counts(df: DataFrame, key: str, members: int, size: int, seed: int, name: str = "draws") -> DataFrame:
+    """Bootstrap samples of exactly ``size`` rows each, drawn with replacement, for ``members`` models at once.
+
+    Adds an array that says how often each member drew the row.  Every draw is a seeded hash that hits a
+    position in the order of ``key``, so the samples depend on neither partitions nor earlier draws.
+    """
+    ranked = global_position(df, [key], name="_q_pos")
+    n = df.count()
+    draws = df.sparkSession.range(members * size).select(
+        (F.col("id") % members).cast("int").alias("member"),
+        (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(n, 1))) + 1).alias("_q_pos"))
+    counts = draws.groupBy("_q_pos", "member").count().groupBy("_q_pos").agg(
+        F.map_from_entries(F.collect_list(F.struct("member", "count"))).alias("_q_drawn"))
+    each = F.transform(F.sequence(F.lit(0), F.lit(members - 1)),
+                       lambda m: F.coalesce(F.try_element_at("_q_drawn", m), F.lit(0)).cast("double"))
+    return ranked.join(counts, "_q_pos", "left").withColumn(name, each).drop("_q_pos", "_q_drawn")

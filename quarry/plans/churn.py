@@ -10,7 +10,6 @@ columns are min-max scaled.  That gives 26 numeric features.
 from __future__ import annotations
 
 import concurrent.futures as cf
-import math
 import statistics
 
 from pyspark.ml import Pipeline
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import neural
 from quarry.operators.kernel import RbfFeatures
-from quarry.operators.ordering import kfold_assign, stratified_test_flags
+from quarry.operators.ordering import bootstrap_counts, kfold_assign, stratified_test_flags
 from quarry.operators.relational import histogram
 from quarry.operators.selection import Family, best_setting, described, fold_accuracies, mean, refit
 from quarry.session import checkpoint_dir, materialize, scratch_path
@@ -236,30 +235,17 @@ def churn_model_search(spark: SparkSession, folder: str, families: dict[str, Fam
     return spark.createDataFrame(rows, "model string, params string, mean_accuracy double, sd_accuracy double, is_best boolean")
 
 
-def _poisson_weight(u: Column, lam: float, kmax: int = 12) -> Column:
-    """Poisson(lam) draw by inverting its CDF at the uniform ``u``."""
-    expr = F.lit(kmax)
-    cdf, term = 0.0, math.exp(-lam)
-    bounds = []
-    for k in range(kmax):
-        cdf += term
-        bounds.append((k, cdf))
-        term *= lam / (k + 1)
-    for k, c in reversed(bounds):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-    return expr.cast("double")
-
-
 def churn_bagging_oob(spark: SparkSession, folder: str, members: int = 100, fraction: float = 0.8,
                       seed: int = 42, parallelism: int = 8) -> DataFrame:
-    """Bagged trees on 80% bootstraps (Poisson row weights); out-of-bag and test accuracy of the vote."""
-    from quarry.functions.keys import md5_unit
+    """Bagged trees, each on a bootstrap sample of ``fraction`` of the training row count; out-of-bag and test accuracy of the vote."""
     data = prepared(spark, folder, seed)
     train = data.filter(~F.col("is_test"))
+    # a row's weight in a fit is the number of times that the member drew it
+    train = materialize(bootstrap_counts(train, "customerID", members, int(fraction * train.count()), seed), "bootstrap")
+    data = train.unionByName(data.filter("is_test"), allowMissingColumns=True)
 
     def fit(m):
-        w = _poisson_weight(md5_unit(f"{seed}:{m}", "customerID"), fraction)
-        weighted = train.withColumn("w", w)
+        weighted = train.withColumn("w", F.col("draws")[m])
         model = DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="w", maxDepth=4,
                                        maxBins=16, seed=seed + m).fit(weighted.filter(F.col("w") > 0))
         return m, model
@@ -267,11 +253,11 @@ def churn_bagging_oob(spark: SparkSession, folder: str, members: int = 100, frac
     with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
         models = list(pool.map(fit, range(members)))
     # every member scores every row in one pass: one prediction column per member
-    scored = data.select("customerID", "features", "label", "is_test")
+    scored = data.select("customerID", "features", "label", "is_test", "draws")
     for m, model in models:
         model = model.copy().setPredictionCol(f"_p{m}").setRawPredictionCol(f"_r{m}").setProbabilityCol(f"_q{m}")
         scored = model.transform(scored).drop(f"_r{m}", f"_q{m}")
-    unseen = [F.when(~F.col("is_test") & (_poisson_weight(md5_unit(f"{seed}:{m}", "customerID"), fraction) == 0),
+    unseen = [F.when(~F.col("is_test") & (F.col("draws")[m] == 0),
                      F.lit(1.0)).otherwise(F.lit(0.0)) for m in range(members)]
     preds = [F.col(f"_p{m}") for m in range(members)]
     per_row = scored.select(
