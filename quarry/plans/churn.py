@@ -257,14 +257,15 @@ def churn_bagging_oob(spark: SparkSession, folder: str, members: int = 100, frac
     for m, model in models:
         model = model.copy().setPredictionCol(f"_p{m}").setRawPredictionCol(f"_r{m}").setProbabilityCol(f"_q{m}")
         scored = model.transform(scored).drop(f"_r{m}", f"_q{m}")
-    unseen = [F.when(~F.col("is_test") & (F.col("draws")[m] == 0),
-                     F.lit(1.0)).otherwise(F.lit(0.0)) for m in range(members)]
-    preds = [F.col(f"_p{m}") for m in range(members)]
-    per_row = scored.select(
-        "customerID", "label", "is_test",
-        sum((u * p for u, p in zip(unseen, preds)), F.lit(0.0)).alias("oob_yes"),
-        sum(unseen, F.lit(0.0)).alias("oob_n"),
-        (sum(preds, F.lit(0.0)) / F.lit(float(members))).alias("share_yes"))
+    votes = F.array(*[F.col(f"_p{m}") for m in range(members)])
+
+    def total(column: str | Column) -> Column:
+        return F.aggregate(column, F.lit(0.0), lambda a, b: a + b)
+
+    unseen = F.transform("draws", lambda n: (n == 0).cast("double"))
+    per_row = scored.select("label", "is_test", unseen.alias("unseen"), votes.alias("votes")).select(
+        "label", "is_test", total(F.zip_with("unseen", "votes", lambda u, v: u * v)).alias("oob_yes"),
+        total("unseen").alias("oob_n"), (total("votes") / F.lit(float(members))).alias("share_yes"))
     oob = per_row.filter(~F.col("is_test") & (F.col("oob_n") > 0)).agg(
         F.count(F.lit(1)).alias("oob_rows"),
         F.avg(((F.col("oob_yes") / F.col("oob_n") > 0.5).cast("int") == F.col("label")).cast("double"))
