@@ -1,9 +1,8 @@
-"""Many-feature analysis: per-feature tests, FDR adjustment and sample-by-sample matrices.
+"""Many-feature analysis: per-feature tests, FDR adjustment and the matrix behind principal components.
 
 Expression data is long: (feature, sample, value).  Per-feature statistics are
-grouped aggregates.  Sample-by-sample quantities (correlations, distances,
-principal components) are built from a sample Gram matrix that every partition
-computes over its own features in NumPy and Spark sums, so the driver sees an
+grouped aggregates.  Principal components are built from a sample Gram matrix that every
+partition computes over its own features in NumPy, so the driver sees an
 S x S matrix for S samples and never a feature row.
 """
 
@@ -121,7 +120,7 @@ def sample_matrix(long: DataFrame, feature: str, sample: str, value: str, sample
                                              lambda i: F.col("_m")[i]).alias("x")))
 
 
-def pairwise_moments(rows: DataFrame, n_samples: int, null_as_zero: bool = False) -> dict[str, np.ndarray]:
+def pairwise_moments(rows: DataFrame, n_samples: int) -> dict[str, np.ndarray]:
     """Sums over features of pairwise products for every pair of samples, where both are present.
 
     Returns S x S matrices n, sx (sum of the first sample's value), sxx and sxy.
@@ -140,9 +139,6 @@ def pairwise_moments(rows: DataFrame, n_samples: int, null_as_zero: bool = False
             x = np.array([np.array(v, dtype=float) for v in pdf["x"].to_numpy()])
             x = np.where(np.equal(x, None), np.nan, x).astype(float) if x.dtype == object else x
             present = ~np.isnan(x)
-            if null_as_zero:
-                x = np.where(present, x, 0.0)
-                present = np.ones_like(present)
             xz = np.where(present, x, 0.0)
             pm = present.astype(float)
             n += pm.T @ pm
@@ -160,71 +156,6 @@ def pairwise_moments(rows: DataFrame, n_samples: int, null_as_zero: bool = False
     return out
 
 
-def correlation_distance(mom: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """1 - Pearson correlation between samples over their commonly present features."""
-    n, sx, sxx, sxy = mom["n"], mom["sx"], mom["sxx"], mom["sxy"]
-    sy, syy = sx.T, sxx.T
-    with np.errstate(invalid="ignore", divide="ignore"):
-        cov = sxy - sx * sy / n
-        vx = sxx - sx * sx / n
-        vy = syy - sy * sy / n
-        r = cov / np.sqrt(vx * vy)
-    return n, 1.0 - r
-
-
-def average_linkage(names: list[str], dist: np.ndarray) -> list[tuple]:
-    """Average-linkage merges; clusters are named by their smallest member, ties by the smaller pair.
-
-    Works on the S x S matrix with the size-weighted (Lance-Williams) update, so
-    each merge costs O(S) vector work: the matrix is the aggregate, never the rows.
-    """
-    order = sorted(range(len(names)), key=lambda i: names[i])
-    label = [names[i] for i in order]            # index order is name order
-    d = np.array(dist, dtype=float)[np.ix_(order, order)]
-    s = len(label)
-    np.fill_diagonal(d, np.inf)
-    d[np.tril_indices(s)] = np.inf                # keep the upper triangle: i < j
-    size = np.ones(s)
-    alive = np.ones(s, dtype=bool)
-    full = np.array(dist, dtype=float)[np.ix_(order, order)]
-    merges = []
-    for step in range(1, s):
-        flat = int(np.argmin(d))                  # first minimum in row-major order: smallest (i, j)
-        i, j = divmod(flat, s)
-        h = float(d[i, j])
-        merges.append((step, label[i], label[j], h, int(size[i] + size[j])))
-        merged = (size[i] * full[i] + size[j] * full[j]) / (size[i] + size[j])
-        size[i] += size[j]
-        alive[j] = False
-        full[i, :] = merged
-        full[:, i] = merged
-        full[i, i] = 0.0
-        d[j, :] = np.inf
-        d[:, j] = np.inf
-        for k in np.nonzero(alive)[0]:
-            if k == i:
-                continue
-            a, b = (k, i) if k < i else (i, k)
-            d[a, b] = merged[k]
-    return merges
-
-
-def cut_tree(names: list[str], merges: list[tuple], k: int) -> dict[str, int]:
-    """Undo the last k-1 merges; clusters numbered 1..k by their smallest sample name."""
-    parent = {nm: nm for nm in names}
-
-    def root(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-    for step, a, b, _h, _n in merges[: max(0, len(merges) - (k - 1))]:
-        ra, rb = root(a), root(b)
-        parent[max(ra, rb)] = min(ra, rb)
-    roots = sorted({root(nm) for nm in names})
-    number = {r: i + 1 for i, r in enumerate(roots)}
-    return {nm: number[root(nm)] for nm in names}
-
-
 def digamma(x: float) -> float:
     r = 0.0
     while x < 6:

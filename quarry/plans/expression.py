@@ -2,9 +2,9 @@
 
 Per-probe models are grouped aggregates of closed-form sufficient statistics
 (group counts, sums and sums of squares), so every probe is fitted in one
-shuffle whatever the probe count.  Sample-level structure (correlation
-distance, clustering, components, nearest neighbours) comes from an S x S
-sample matrix summed over probes by the executors.
+shuffle whatever the probe count.  Correlation distance, clustering and nearest
+neighbours of samples work on a table of sample pairs; principal components come
+from an S x S sample matrix summed over probes by the executors.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import distributions as D
+from quarry.operators import clustering as C
 from quarry.operators import matrix as M
+from quarry.operators.ordering import kfold_assign
 from quarry.operators.relational import crosstab_margins, join_lookup
 from quarry.session import materialize
 from quarry.sources.tables import read_table
@@ -247,41 +249,35 @@ def differential_summary(spark: SparkSession, folder: str, n: int = 1000) -> Dat
         F.count(F.lit(1)).alias("n_probes"), F.count_distinct("gene_symbol").alias("n_genes"))
 
 
-def _variable_matrix(spark, folder):
+def _variable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Log2 values ``y`` of the variable probes."""
     expression = read_table(spark, folder, "expression")
-    samples = sorted(r[0] for r in read_table(spark, folder, "samples").select("sample_id").distinct().collect())
-    var = variable_probes(expression).select("probe_id")
-    long = expression.join(var, "probe_id", "left_semi").withColumn("y", log2_value())
-    return M.sample_matrix(long, "probe_id", "sample_id", "y", samples), samples
+    probes = variable_probes(expression).select("probe_id")
+    return expression.join(probes, "probe_id", "left_semi").select("probe_id", "sample_id", log2_value().alias("y"))
 
 
-def sample_distances(spark: SparkSession, folder: str):
-    rows, samples = _variable_matrix(spark, folder)
-    n, dist = M.correlation_distance(M.pairwise_moments(rows, len(samples)))
-    return samples, n, dist
+def sample_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation distance ``a``, ``b``, ``n``, ``distance`` of every two samples over the variable probes."""
+    return C.correlation_distances(C.sample_pair_sums(
+        _variable_values(spark, folder), read_table(spark, folder, "samples"), "probe_id", "sample_id", "y"))
 
 
 def sample_correlation_distance(spark: SparkSession, folder: str) -> DataFrame:
     """1 - Pearson correlation between every pair of samples over the variable probes."""
-    samples, n, dist = sample_distances(spark, folder)
-    out = [(a, b, int(n[i, j]), float(dist[i, j])) for i, a in enumerate(samples) for j, b in enumerate(samples)
-           if a < b]
-    return spark.createDataFrame(out, "sample_a string, sample_b string, n_probes bigint, distance double")
+    return sample_distances(spark, folder).select(
+        F.col("a").alias("sample_a"), F.col("b").alias("sample_b"), F.col("n").alias("n_probes"), "distance")
 
 
 def sample_average_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """Average-linkage merges of samples on correlation distance."""
-    samples, _, dist = sample_distances(spark, folder)
-    merges = M.average_linkage(samples, dist)
-    return spark.createDataFrame(merges, "step int, left string, right string, height double, size int")
+    return C.average_linkage(sample_distances(spark, folder))
 
 
 def sample_tree_cut(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """k flat clusters of the sample tree, with each sample's tissue."""
-    samples, _, dist = sample_distances(spark, folder)
-    cut = M.cut_tree(samples, M.average_linkage(samples, dist), k)
-    clusters = spark.createDataFrame(list(cut.items()), "sample_id string, cluster int")
-    return clusters.join(read_table(spark, folder, "samples").select("sample_id", "tissue"), "sample_id", "left")
+    samples = read_table(spark, folder, "samples").select("sample_id", "tissue").dropDuplicates(["sample_id"])
+    clusters = C.cut_tree(sample_average_linkage(spark, folder), samples.select("sample_id"), k)
+    return clusters.withColumnRenamed("item", "sample_id").join(samples, "sample_id")
 
 
 def expression_pca_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,35 +300,25 @@ def expression_pca_samples(spark: SparkSession, folder: str) -> DataFrame:
                                  "component int, variance_ratio double, cumulative double, needed_for_90 int")
 
 
-def tissue_knn_crossval(spark: SparkSession, folder: str) -> DataFrame:
-    """Leave-fold-out 1-nearest-neighbour tissue calls in ten class-balanced folds, per-tissue scores."""
-    rows, samples = _variable_matrix(spark, folder)
-    mom = M.pairwise_moments(rows, len(samples), null_as_zero=True)
-    g = mom["sxy"]
-    d2 = np.diag(g)[:, None] + np.diag(g)[None, :] - 2 * g
-    meta = {r["sample_id"]: r["tissue"] for r in read_table(spark, folder, "samples").collect()}
-    fold = {}
-    for t in sorted(set(meta.values())):
-        for i, sid in enumerate(sorted(s for s in samples if meta.get(s) == t)):
-            fold[sid] = i % 10
-    pred = {}
-    for i, a in enumerate(samples):
-        cands = [(d2[i, j], b) for j, b in enumerate(samples) if fold.get(b) != fold.get(a)]
-        if cands:
-            pred[a] = meta[min(cands)[1]]
-    tissues = sorted(set(meta.values()))
-    acc = float(np.mean([pred.get(s) == meta[s] for s in samples]))
-    out = []
-    for t in tissues:
-        tp = sum(1 for s in samples if meta[s] == t and pred.get(s) == t)
-        pp = sum(1 for s in samples if pred.get(s) == t)
-        n = sum(1 for s in samples if meta[s] == t)
-        prec = tp / pp if pp else 0.0
-        rec = tp / n if n else 0.0
-        f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
-        out.append((t, n, prec, rec, f1, acc))
-    return spark.createDataFrame(out, "tissue string, n bigint, precision double, recall double, f1 double, "
-                                      "accuracy double")
+def tissue_knn_crossval(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Leave-fold-out 1-nearest-neighbour tissue calls in ``k`` class-balanced folds, per-tissue scores."""
+    samples = read_table(spark, folder, "samples").select("sample_id", "tissue").dropDuplicates(["sample_id"])
+    folds = materialize(kfold_assign(samples, "tissue", "sample_id", k), "folds")
+    sums = C.sample_pair_sums(_variable_values(spark, folder), samples, "probe_id", "sample_id", "y", missing=0.0)
+    pairs = sums.select(F.explode(F.array(F.struct(F.col("a").alias("sample_id"), F.col("b").alias("other")),
+                                          F.struct(F.col("b").alias("sample_id"), F.col("a").alias("other")))).alias("pair"),
+                        F.expr("sum_aa + sum_bb - 2 * sum_ab").alias("squared")).select("pair.*", "squared")
+    others = folds.select(F.col("sample_id").alias("other"), F.col("tissue").alias("called"), F.col("fold").alias("other_fold"))
+    calls = (pairs.join(folds.select("sample_id", "fold"), "sample_id").join(others, "other").where("fold != other_fold")
+             .groupBy("sample_id").agg(F.min_by("called", F.struct("squared", "other")).alias("called")))
+    judged = materialize(folds.join(calls, "sample_id", "left").select(
+        "tissue", "called", F.coalesce(F.col("called") == F.col("tissue"), F.lit(False)).cast("int").alias("right")), "calls")
+    support = judged.groupBy("tissue").agg(F.count("*").alias("n"), F.sum("right").alias("right"))
+    called = judged.groupBy(F.col("called").alias("tissue")).agg(F.count("*").alias("n_called"))
+    precision, recall = F.coalesce(F.col("right") / F.col("n_called"), F.lit(0.0)), F.col("right") / F.col("n")
+    return support.join(called, "tissue", "left").select("tissue", "n", precision.alias("precision"), recall.alias("recall")).select(
+        "*", F.coalesce(F.expr("try_divide(2 * precision * recall, precision + recall)"), F.lit(0.0)).alias("f1"),
+        F.lit(judged.agg(F.avg("right")).first()[0]).cast("double").alias("accuracy"))
 
 
 SAMPLE_CORRELATION_DISTANCE_SQL = """

@@ -107,23 +107,3 @@ def test_set_enrichment_matches_direct_sum(spark):
     assert abs(got["T1"]["p_value"] - exp) < 1e-12
     none = spark.createDataFrame([("x",)], "gene string")
     assert set_enrichment(none, universe, t).count() == 0
-
-
-def test_average_linkage_matches_pairwise_means():
-    from quarry.operators.matrix import average_linkage, cut_tree
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=(12, 4))
-    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
-    names = [f"s{i:02d}" for i in range(12)]
-    merges = average_linkage(names, d)
-    clusters, expected = {n: [i] for i, n in enumerate(names)}, []
-    while len(clusters) > 1:
-        keys = sorted(clusters)
-        best = min((np.mean([d[i, j] for i in clusters[a] for j in clusters[b]]), a, b)
-                   for k, a in enumerate(keys) for b in keys[k + 1:])
-        h, a, b = best
-        expected.append((a, b, round(h, 10), len(clusters[a]) + len(clusters[b])))
-        clusters[a] = clusters[a] + clusters.pop(b)
-    assert [(a, b, round(h, 10), n) for _, a, b, h, n in merges] == expected
-    cut = cut_tree(names, merges, 3)
-    assert sorted(set(cut.values())) == [1, 2, 3] and cut["s00"] == 1
