@@ -139,9 +139,9 @@ def number_word_table(spark: SparkSession) -> DataFrame:
 
 
 def words_to_int(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
-    """Number words (lower-cased, trimmed, hyphens as spaces) to integers by a broadcast lookup of 1000 rows."""
+    """Number words (lower-cased, hyphens as spaces, without "and") to integers by a broadcast lookup of 1000 rows."""
     table = number_word_table(df.sparkSession)
-    key = F.regexp_replace(F.lower(F.trim(F.col(col))), r"[-\s]+", " ")
+    key = F.trim(F.regexp_replace(F.lower(F.col(col)), r"(-|\s|\band\b)+", " "))
     out = df.withColumn("_q_words", key).join(F.broadcast(table), F.col("_q_words") == F.col("words"), "left")
     return out.drop("_q_words", "words").withColumnRenamed("number", name or f"{col}_number")
 

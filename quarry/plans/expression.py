@@ -13,7 +13,7 @@ import functools
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import distributions as D
@@ -365,3 +365,61 @@ def gene_set_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     called = tissue_probe_tests(spark, folder).where("call != 'none'").select("probe_id")
     return M.set_enrichment(genes.join(called, "probe_id", "left_semi"), genes, read_table(spark, folder, "gene_terms"),
                             gene="entrez_id", term="term_id")
+
+
+def quantile_normalized(long: DataFrame) -> DataFrame:
+    """Give all samples the same distribution of ``log2_value``: the mean over samples at each rank.
+
+    Ranks are stretched to the number of probes, so that samples with missing values take part; values between two ranks
+    are interpolated.  Equal values share their mean rank.  A sample with fewer than two values gets NULL.
+    A sample is ranked in one task, which sorts one row per probe.
+    """
+    probes = long.select("probe_id").distinct().count()
+    whole, in_order = Window.partitionBy("sample_id"), Window.partitionBy("sample_id").orderBy(F.asc_nulls_last("log2_value"))
+    equal = F.count(F.lit(1)).over(Window.partitionBy("sample_id", "log2_value"))
+    ranked = materialize(long.select(
+        "probe_id", "sample_id", "log2_value", (F.row_number().over(in_order) - 1).cast("long").alias("place"),
+        (F.rank().over(in_order) - 1 + (equal - 1) / 2).alias("shared"), F.lead("log2_value").over(in_order).alias("next"),
+        (F.count("log2_value").over(whole) - 1).alias("top")), "ranked")
+    if probes < 2:
+        return ranked.select("probe_id", "sample_id", "log2_value", F.lit(None).cast("double").alias("normalized"))
+    last = F.lit(probes - 1).cast("long")
+
+    # the target ranks from this value up to the next one
+    held = ranked.where("log2_value is not null and top > 0").withColumn("last", last).withColumns({
+        "from": F.expr("(place * last + top - 1) div top"),
+        "to": F.expr("if(place = top, last, ((place + 1) * last + top - 1) div top - 1)")}).where("from <= to")
+    at = held.withColumn("rank", F.explode(F.sequence("from", "to")))
+    between = F.col("rank") * F.col("top") / last - F.col("place")
+    targets = at.groupBy("rank").agg(F.avg(F.col("log2_value") + between * F.coalesce(F.col("next") - F.col("log2_value"), F.lit(0.0))).alias("target"))
+    # each rank with its own target and the following one
+    both = targets.select(F.explode(F.array(F.struct("rank", F.col("target").alias("low"), F.lit(None).cast("double").alias("high")),
+                                            F.struct((F.col("rank") - 1).alias("rank"), F.lit(None).cast("double").alias("low"), F.col("target").alias("high")))).alias("t"))
+    steps = both.groupBy("t.rank").agg(F.max("t.low").alias("low"), F.max("t.high").alias("high"))
+
+    stretched = F.when(F.col("log2_value").isNotNull() & (F.col("top") > 0), F.col("shared") * last / F.nullif("top", F.lit(0)))
+    placed = ranked.withColumn("stretched", stretched).withColumn("rank", F.floor("stretched"))
+    rise = F.coalesce(F.col("high") - F.col("low"), F.lit(0.0))
+    return placed.join(steps, "rank", "left").select(
+        "probe_id", "sample_id", "log2_value", (F.col("low") + (F.col("stretched") - F.col("rank")) * rise).alias("normalized"))
+
+
+def expression_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Log2 expression values after quantile normalization, which makes samples comparable."""
+    return quantile_normalized(expression_annotated_long(spark, folder))
+
+
+EXPRESSION_NORMALIZED_SQL = f"""
+WITH x AS (SELECT probe_id, sample_id, log2_value FROM ({EXPRESSION_ANNOTATED_LONG_SQL})),
+p AS (SELECT count(DISTINCT probe_id) - 1 AS q FROM x),
+s AS (SELECT sample_id, list(log2_value ORDER BY log2_value) AS v, count(*) - 1 AS m
+      FROM x WHERE log2_value IS NOT NULL GROUP BY sample_id HAVING count(*) > 1),
+places AS (SELECT v, i, i * m / q AS pos FROM s, (SELECT q, unnest(range(q + 1)) AS i FROM p)),
+targets AS (SELECT i, avg(v[floor(pos)::INT + 1] + (pos - floor(pos)) * (v[ceil(pos)::INT + 1] - v[floor(pos)::INT + 1])) AS t
+            FROM places GROUP BY i),
+ranked AS (SELECT x.*, (rank() OVER w - 1 + (count(*) OVER (PARTITION BY sample_id, log2_value) - 1) / 2) * q / m AS pos
+           FROM x JOIN s USING (sample_id), p WHERE log2_value IS NOT NULL WINDOW w AS (PARTITION BY sample_id ORDER BY log2_value))
+SELECT x.probe_id, x.sample_id, x.log2_value, lo.t + (r.pos - floor(r.pos)) * (hi.t - lo.t) AS normalized
+FROM x LEFT JOIN ranked r ON r.probe_id = x.probe_id AND r.sample_id = x.sample_id
+       LEFT JOIN targets lo ON lo.i = floor(r.pos) LEFT JOIN targets hi ON hi.i = ceil(r.pos)
+"""

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from quarry.operators.relational import join_lookup
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 from quarry.sources.payloads import OBSERVATION_COLUMNS, flatten_observations, parse_payloads, quarantine
 from quarry.sources.tables import (append_table, create_table, read_csv, read_table, replace_table, stamp,
                                    write_csv)
@@ -195,3 +195,34 @@ SELECT city, count(*) AS n_observations, min(time_of_record) AS first_seen, max(
 FROM ({WEATHER_PAYLOAD_PARSE_SQL}) o WHERE city NOT IN (SELECT city FROM city_census)
 GROUP BY city
 """
+
+
+def missing_days(observed: DataFrame) -> DataFrame:
+    """Unbroken stretches of days without a row for each city of ``observed`` (city, day), null days aside.
+
+    The calendar runs from the first to the last day of all cities.
+    """
+    days = materialize(observed.where("day is not null").distinct(), "observed-days")  # at most one row per city and day
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    around = F.array(F.date_sub(F.lit(first).cast("date"), 1), F.date_add(F.lit(last).cast("date"), 1))
+    edges = days.select("city").distinct().select("city", F.explode(around).alias("day"))
+    before = F.lag("day").over(Window.partitionBy("city").orderBy("day"))
+    return (days.unionByName(edges).withColumn("before", before).where(F.datediff("day", "before") > 1)
+            .select("city", F.date_add("before", 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"),
+                    (F.datediff("day", "before") - 1).alias("n_days")))
+
+
+def weather_backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of days for which a city has no observation, so that missed daily loads can be fetched again."""
+    seen = observations(read_table(spark, folder, "weather_payloads"), ()).where("city is not null")
+    return missing_days(seen.select("city", F.to_date("time_of_record").alias("day")))
+
+
+WEATHER_BACKFILL_PLAN_SQL = f"""
+WITH seen AS (SELECT DISTINCT city, CAST(time_of_record AS DATE) AS day FROM ({WEATHER_PAYLOAD_PARSE_SQL}) WHERE city IS NOT NULL),
+calendar AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM seen),
+missed AS (
+  SELECT c.city, d.day, d.day - CAST(row_number() OVER (PARTITION BY c.city ORDER BY d.day) AS INTEGER) AS stretch
+  FROM (SELECT DISTINCT city FROM seen) c, calendar d WHERE (c.city, d.day) NOT IN (SELECT (city, day) FROM seen))
+SELECT city, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS n_days FROM missed GROUP BY city, stretch
+"""
