@@ -97,8 +97,8 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
 
     The linear program asks for the fewest sequences, fractions allowed, that hold all pieces.
     Multiplicative weights price each length by how far it is from being covered, and a knapsack
-    finds the contents of the highest price, round after round.  The shares are rounded down,
-    and the pieces left over are packed best-fit, longest first.
+    finds the contents of the highest price, round after round.  A round's share is rounded to whole
+    sequences that the pieces can fill, and the pieces left over are packed best-fit, longest first.
     """
     capacity = len(histogram) - 1
     left = histogram.copy()
@@ -107,19 +107,17 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
         plan.append(([(capacity, 1)], int(left[capacity])))
         left[capacity] = 0
     fewest = -(-int((left * np.arange(capacity + 1)).sum()) // capacity)
-    if fewest > ROUNDS:  # below one sequence a round, every share rounds down to none
-        share, extra = divmod(fewest, ROUNDS)
-        demand, covered = np.maximum(left, 1), np.zeros(capacity + 1)
-        for turn in range(ROUNDS):
-            progress = (turn + 1) / ROUNDS
-            price = np.where(left > 0, np.arange(capacity + 1) * np.exp(RATE * (progress - covered / demand)), 0.0)
-            contents = _dearest_contents(price, capacity)
-            number = min([share + (turn < extra), *(int(left[n]) // k for n, k in contents)])
-            for n, k in contents:
-                covered[n] += k * number
-                left[n] -= k * number
-            if number:
-                plan.append((contents, number))
+    rounds = min(ROUNDS, fewest)  # each adds one whole sequence at least
+    demand, covered = np.maximum(left, 1), np.zeros(capacity + 1)
+    for turn in range(rounds):
+        price = np.where(left > 0, np.arange(capacity + 1) * np.exp(RATE * ((turn + 1) / rounds - covered / demand)), 0.0)
+        contents = _dearest_contents(price, capacity)
+        number = min([fewest * (turn + 1) // rounds - fewest * turn // rounds, *(int(left[n]) // k for n, k in contents)])
+        for n, k in contents:
+            covered[n] += k * number
+            left[n] -= k * number
+        if number:
+            plan.append((contents, number))
     return plan + _best_fit(left)
 
 

@@ -201,3 +201,10 @@ def test_linear_program_beats_best_fit_where_lengths_pair_up():
         for n, k in contents:
             packed[n] += k * number
     assert (packed == histogram).all() and sum(n for _, n in plan) < sum(n for _, n in packing._best_fit(histogram.copy()))
+
+
+def test_small_tables_are_packed_by_the_program_too():
+    histogram = np.bincount([14, 21, 21, 25, 27, 27, 29, 36, 46, 54], minlength=101)  # 300 in all
+    assert sum(n for _, n in packing.plan_sequences(histogram)) == 3
+    assert sum(n for _, n in packing._best_fit(histogram.copy())) == 4
+    assert packing.plan_sequences(np.zeros(101, np.int64)) == []
