@@ -1,9 +1,9 @@
 """Many-feature analysis: per-feature tests, FDR adjustment and the matrix behind principal components.
 
 Expression data is long: (feature, sample, value).  Per-feature statistics are
-grouped aggregates.  Principal components are built from a sample Gram matrix that every
-partition computes over its own features in NumPy, so the driver sees an
-S x S matrix for S samples and never a feature row.
+grouped aggregates.  Models and components take whole features in blocks of bounded size, as NumPy
+matrices of features by samples.  Principal components come from products between samples that the executors
+add up over all features, so the driver sees one S x S matrix for S samples and never a feature row.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.operators.ordering import global_position
+from quarry.session import materialize
+
+#: Values that are taken into a matrix at once.
+BLOCK_VALUES = 250_000
 
 
 def bh_adjust(df: DataFrame, p: str, key: str, name: str = "adj_p", partitions: int | None = None) -> DataFrame:
@@ -120,40 +124,63 @@ def sample_matrix(long: DataFrame, feature: str, sample: str, value: str, sample
                                              lambda i: F.col("_m")[i]).alias("x")))
 
 
-def pairwise_moments(rows: DataFrame, n_samples: int) -> dict[str, np.ndarray]:
-    """Sums over features of pairwise products for every pair of samples, where both are present.
+def feature_blocks(long: DataFrame, feature: str, sample: str, value: str, samples: list[str]) -> DataFrame:
+    """The values of ``samples`` as ``feature``, ``place`` of the sample and ``value``, with all of a feature in one ``block``.
 
-    Returns S x S matrices n, sx (sum of the first sample's value), sxx and sxy.
-    Each partition reduces its features to these matrices in NumPy.
+    A block holds about ``BLOCK_VALUES`` values, or one feature if that has more.
     """
-    s = n_samples
-
-    def partial(it):
-        n = np.zeros((s, s))
-        sx = np.zeros((s, s))
-        sxx = np.zeros((s, s))
-        sxy = np.zeros((s, s))
-        for pdf in it:
-            if len(pdf) == 0:
-                continue
-            x = np.array([np.array(v, dtype=float) for v in pdf["x"].to_numpy()])
-            x = np.where(np.equal(x, None), np.nan, x).astype(float) if x.dtype == object else x
-            present = ~np.isnan(x)
-            xz = np.where(present, x, 0.0)
-            pm = present.astype(float)
-            n += pm.T @ pm
-            sx += xz.T @ pm
-            sxx += (xz * xz).T @ pm
-            sxy += xz.T @ xz
-        yield pd.DataFrame({"n": [n.ravel().tolist()], "sx": [sx.ravel().tolist()],
-                            "sxx": [sxx.ravel().tolist()], "sxy": [sxy.ravel().tolist()]})
-
-    schema = "n array<double>, sx array<double>, sxx array<double>, sxy array<double>"
-    parts = rows.select("x").mapInPandas(partial, schema).collect()
-    out = {}
-    for k in ("n", "sx", "sxx", "sxy"):
-        out[k] = np.sum([np.array(r[k]) for r in parts], axis=0).reshape(s, s) if parts else np.zeros((s, s))
-    return out
+    # one row per sample: the sample axis is the small one, so the index is broadcast
+    index = long.sparkSession.createDataFrame([(s, i) for i, s in enumerate(samples)], f"{sample} string, place int")
+    blocks = max(1, math.ceil(long.count() / BLOCK_VALUES))
+    return long.join(F.broadcast(index), sample).select(
+        F.pmod(F.xxhash64(feature), F.lit(blocks)).alias("block"), F.col(feature).alias("feature"), "place", F.col(value).cast("double").alias("value"))
+
+
+def feature_matrix(table: pa.Table, n_samples: int) -> tuple[pa.Array, np.ndarray]:
+    """The features of a block and their values as a matrix of features by samples, NaN where missing."""
+    coded = table["feature"].combine_chunks().dictionary_encode("encode")
+    row, place = coded.indices.to_numpy(), table["place"].to_numpy()
+    x = np.full((len(coded.dictionary), n_samples), np.nan)
+    if np.bincount(row * n_samples + place).max() > 1:
+        raise ValueError("a feature has more than one value for a sample")
+    x[row, place] = table["value"].to_numpy()
+    return coded.dictionary, x
+
+
+def sample_products(long: DataFrame, feature: str, sample: str, value: str, samples: list[str]) -> np.ndarray:
+    """Sums over features of the products of every two samples' values, in the upper half of an S x S matrix.
+
+    Takes the features with a value in every sample that are not constant, each centred and divided by its standard deviation.
+    Every task adds up its own features, and a sample's sums of all tasks meet in one row.
+    """
+    s = len(samples)
+
+    def scaled(table: pa.Table) -> pa.Table:
+        _, x = feature_matrix(table, s)
+        x = x[np.isfinite(x).all(1)]
+        x = x[x.min(1) < x.max(1)]
+        x = (x - x.mean(1, keepdims=True)) / x.std(1, ddof=1, keepdims=True) if len(x) else x
+        return pa.table({"x": pa.array([x.tobytes()], pa.binary())})
+
+    def products(batches):
+        total = np.zeros((s, s))
+        for batch in batches:
+            for packed in batch.column(0):
+                x = np.frombuffer(packed.as_buffer()).reshape(-1, s)
+                total += x.T @ x
+        for i in range(s):
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([total[i, i:].tobytes()], pa.binary())], ["i", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(packed.as_buffer()) for packed in table["sums"])
+        return pa.table({"i": table["i"][:1], "sums": pa.array([sums.tobytes()], pa.binary())})
+
+    blocks = feature_blocks(long, feature, sample, value, samples).groupBy("block").applyInArrow(scaled, "x binary")
+    parts = blocks.coalesce(long.sparkSession.sparkContext.defaultParallelism).mapInArrow(products, "i int, sums binary")
+    total = np.zeros((s, s))
+    for row in materialize(parts.groupBy("i").applyInArrow(add, "i int, sums binary"), "sample-products").toLocalIterator():
+        total[row["i"], row["i"]:] = np.frombuffer(row["sums"])
+    return total
 
 
 def digamma(x: float) -> float:

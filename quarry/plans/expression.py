@@ -284,14 +284,8 @@ def expression_pca_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Variance share of each principal component of samples on scaled complete probes."""
     expression = read_table(spark, folder, "expression")
     samples = sorted(r[0] for r in read_table(spark, folder, "samples").select("sample_id").distinct().collect())
-    s = len(samples)
-    long = expression.withColumn("y", log2_value())
-    complete = long.groupBy("probe_id").agg(F.count("y").alias("c"), F.stddev_samp("y").alias("sd"),
-                                            F.avg("y").alias("m")).filter((F.col("c") == s) & (F.col("sd") > 0))
-    scaled = long.join(complete, "probe_id").withColumn("y", (F.col("y") - F.col("m")) / F.col("sd"))
-    rows = M.sample_matrix(scaled, "probe_id", "sample_id", "y", samples)
-    gram = M.pairwise_moments(rows, s)["sxy"]
-    vals = np.clip(np.linalg.eigvalsh(gram)[::-1], 0.0, None)
+    products = M.sample_products(expression.withColumn("y", log2_value()), "probe_id", "sample_id", "y", samples)
+    vals = np.clip(np.linalg.eigvalsh(products, UPLO="U")[::-1], 0.0, None)
     vals = vals[vals > 1e-9 * max(vals.max(), 1e-300)]
     ratio = vals / vals.sum()
     cum = np.cumsum(ratio)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from quarry.operators import matrix
 from quarry.plans import expression
 
 LEVELS = {"tissue": ["normal", "tumor"], "individual": ["never smoker", "former smoker", "current smoker"], "gender": ["female", "male"]}
@@ -69,3 +70,13 @@ def test_probes_constant_within_groups_have_no_statistics(spark, probes):
         assert all(rows[p][c] == rows[p][c] is not None for p in ("p0", "p6") for c in columns)
     moderated = {r.probe_id: r for r in expression.probe_moderated_tests(spark, folder).collect()}
     assert moderated["flat"].s2 == 0 and moderated["p0"].s02 > 0.1
+
+
+def test_sample_products_add_up_over_blocks_of_features(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "BLOCK_VALUES", 500)
+    x = np.random.default_rng(5).normal(size=(90, 40))
+    x[0], x[1, 3] = 2.7, np.nan  # a constant feature and an incomplete one take no part
+    rows = [(f"p{i}", f"s{j}", None if np.isnan(v) else float(v)) for (i, j), v in np.ndenumerate(x)]
+    found = matrix.sample_products(spark.createDataFrame(rows, "probe string, sample string, v double"), "probe", "sample", "v", [f"s{j}" for j in range(40)])
+    z = (x[2:] - x[2:].mean(1, keepdims=True)) / x[2:].std(1, ddof=1, keepdims=True)
+    assert found == pytest.approx(np.triu(z.T @ z), abs=1e-9)
