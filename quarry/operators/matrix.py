@@ -77,51 +77,40 @@ def factor_design(samples: DataFrame, sample: str, factors: dict[str, str]) -> D
 def feature_fits(long: DataFrame, feature: str, sample: str, value: str, design: Design) -> DataFrame:
     """Least squares of every feature's values on ``design``: one row per feature and term.
 
-    A feature is fitted on its non-null values.  Features that lack the same samples are solved together, and their
-    common design is checked once: without spare values (``df`` below 1) or with terms that the values
-    cannot tell apart there are no rows.  A feature of equal values has a ``std_error`` of 0 and no ``t_value``.
+    A feature is fitted on its non-null values; all features of a block are solved together.  Without spare values
+    (``df`` below 1) or with terms that the values cannot tell apart there are no rows.  A feature of equal
+    values has a ``std_error`` of 0 and no ``t_value``.
     """
-    matrix, terms = design.matrix, np.array(design.terms)
-
-    def fit(batches):
-        for batch in batches:
-            names = batch.column(0)
-            y = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(names), len(matrix))
-            patterns, of = np.unique(np.packbits(np.isfinite(y), axis=1), axis=0, return_inverse=True)
-            for k in range(len(patterns)):
-                same = np.flatnonzero(of.ravel() == k)
-                present = np.isfinite(y[same[0]])
-                x, df = matrix[present], int(present.sum()) - len(terms)
-                if df < 1 or np.linalg.matrix_rank(x) < len(terms):
-                    continue
-                values = y[same][:, present]
-                level = values[:, :1]  # least squares on the distance from the first value: equal values leave exact zeros
-                solver = np.linalg.pinv(x)
-                beta = (values - level) @ solver.T
-                rss = ((values - level - beta @ x.T) ** 2).sum(1)
-                beta[:, 0] += level[:, 0]
-                error = np.sqrt(rss[:, None] / df * (solver**2).sum(1))
-                t = np.divide(beta, error, out=np.full_like(beta, np.nan), where=error > 0)
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(np.repeat(same, len(terms)))), pa.array(np.tile(terms, len(same)).tolist(), pa.string()), pa.array(beta.ravel()),
-                     pa.array(error.ravel()), pa.array(np.full(beta.size, df, np.int32)), pa.array(t.ravel(), from_pandas=True)],
-                    [feature, "term", "estimate", "std_error", "df", "t_value"])
-
-    rows = sample_matrix(long, feature, sample, value, design.samples)
-    return rows.mapInArrow(fit, f"{feature} string, term string, estimate double, std_error double, df int, t_value double")
-
-
-def sample_matrix(long: DataFrame, feature: str, sample: str, value: str, samples: list[str]) -> DataFrame:
-    """One row per feature with its values as an array in ``samples`` order (NULL where missing)."""
-    spark = long.sparkSession
-    # one row per sample: the sample axis is the small one, so the index is broadcast
-    index = spark.createDataFrame([(s, i) for i, s in enumerate(samples)], f"{sample} string, _i int")
-    return (long.select(feature, sample, F.col(value).cast("double").alias("_v"))
-                .join(F.broadcast(index), sample, "inner")
-                .groupBy(feature)
-                .agg(F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_m"))
-                .select(feature, F.transform(F.sequence(F.lit(0), F.lit(len(samples) - 1)),
-                                             lambda i: F.col("_m")[i]).alias("x")))
+    matrix, terms = design.matrix, design.terms
+
+    def fit(table: pa.Table) -> pa.Table:
+        names, y = feature_matrix(table, len(matrix))
+        basis, to_terms = np.linalg.qr(matrix)  # orthonormal columns keep the small systems well conditioned
+        present = np.isfinite(y)
+        squares = (basis[:, :, None] * basis[:, None, :]).reshape(len(basis), -1)
+        systems = (present.astype(float) @ squares).reshape(-1, basis.shape[1], basis.shape[1])
+        df = present.sum(1) - len(terms)
+        told_apart = np.linalg.matrix_rank(matrix) == len(terms)
+        kept = np.flatnonzero((df > 0) & told_apart & (np.linalg.eigvalsh(systems)[:, 0] > 1e-10))
+        y, present, df = y[kept], present[kept], df[kept, None]
+        level = y[np.arange(len(y)), present.argmax(1)][:, None]  # least squares on the distance from the first value: equal values leave exact zeros
+        rest = np.where(present, y - level, 0.0)
+        inverse = np.linalg.inv(systems[kept])
+        back = np.linalg.inv(to_terms) if told_apart else to_terms
+        beta = np.zeros((len(y), len(terms)))
+        for _ in range(2):  # the second step removes the rounding of the first
+            step = np.einsum("fij,fj->fi", inverse, rest @ basis)
+            beta += step @ back.T
+            rest = np.where(present, rest - step @ basis.T, 0.0)
+        beta[:, 0] += level[:, 0]
+        error = np.sqrt((rest**2).sum(1)[:, None] / df * np.einsum("ti,fij,tj->ft", back, inverse, back))
+        t = np.divide(beta, error, out=np.full_like(beta, np.nan), where=error > 0)
+        return pa.table({
+            feature: names.take(pa.array(np.repeat(kept, len(terms)))), "term": pa.array(terms * len(kept), pa.string()), "estimate": beta.ravel(),
+            "std_error": error.ravel(), "df": np.repeat(df, len(terms)).astype(np.int32), "t_value": pa.array(t.ravel(), pa.float64(), from_pandas=True)})
+
+    return feature_blocks(long, feature, sample, value, design.samples).groupBy("block").applyInArrow(
+        fit, f"{feature} string, term string, estimate double, std_error double, df int, t_value double")
 
 
 def feature_blocks(long: DataFrame, feature: str, sample: str, value: str, samples: list[str]) -> DataFrame:

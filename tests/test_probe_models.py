@@ -80,3 +80,20 @@ def test_sample_products_add_up_over_blocks_of_features(spark, monkeypatch):
     found = matrix.sample_products(spark.createDataFrame(rows, "probe string, sample string, v double"), "probe", "sample", "v", [f"s{j}" for j in range(40)])
     z = (x[2:] - x[2:].mean(1, keepdims=True)) / x[2:].std(1, ddof=1, keepdims=True)
     assert found == pytest.approx(np.triu(z.T @ z), abs=1e-9)
+
+
+def test_fits_in_many_blocks_with_a_pattern_of_gaps_for_each_feature(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "BLOCK_VALUES", 500)
+    draw = np.random.default_rng(6)
+    y, x = draw.normal(9, 1, (80, 40)), np.c_[np.ones(40), np.arange(40) % 2, np.arange(40) % 3 == 1]
+    y[draw.random(y.shape) < 0.2] = np.nan
+    rows = [(f"p{i}", f"s{j}", None if np.isnan(v) else float(v)) for (i, j), v in np.ndenumerate(y)]
+    design = matrix.Design([f"s{j}" for j in range(40)], ["(Intercept)", "odd", "third"], x)
+    long = spark.createDataFrame(rows, "probe string, sample string, v double")
+    found = {(r.probe, r.term): (r.estimate, r.df) for r in matrix.feature_fits(long, "probe", "sample", "v", design).collect()}
+    for i, values in enumerate(y):
+        has = np.isfinite(values)
+        beta = np.linalg.lstsq(x[has], values[has], rcond=None)[0]
+        assert [found[f"p{i}", t] for t in design.terms] == [(pytest.approx(b), has.sum() - 3) for b in beta]
+    with pytest.raises(Exception, match="more than one value"):
+        matrix.feature_fits(long.union(long), "probe", "sample", "v", design).collect()
