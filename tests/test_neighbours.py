@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from quarry.operators import neighbours
 from quarry.plans.vectors import knn_grid
 
 
@@ -15,6 +16,18 @@ def invented(spark, n=1500):
     return x, np.arange(n) % 3, spark.createDataFrame(rows, "id long, vec array<double>, label int, fold int").repartition(7)
 
 
+def test_every_query_meets_every_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE", (100, 64))
+    x, fold, rows = invented(spark)
+    found = {}
+    for r in neighbours.nearest(rows, rows, 4, block_rows=400, exclude_same_fold=True).collect():
+        found.setdefault(r.q_id, {})[r.rank] = (r.t_id, r.dist)
+    assert len(found) == len(x)
+    for q in range(len(x)):
+        far = np.where(fold == fold[q], np.inf, ((x - x[q]) ** 2).sum(1))
+        assert [found[q][k][0] for k in (1, 2, 3, 4)] == np.lexsort((np.arange(len(x)), far))[:4].tolist()
+
+
 def test_grid_has_one_best_value_at_any_size(spark):
     *_, rows = invented(spark, 9000)
     scored = knn_grid(rows.selectExpr("id as vec_id", "vec as embedding", "label"), [1, 3, 5]).collect()
