@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LinearSVC, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -71,3 +71,31 @@ def test_kernel_features_separate_a_ring_and_survive_saving(spark, tmp_path):
     mapped = RbfFeatures(gamma=0.5, landmarks=300).fit(data).transform(data).orderBy("id").select(vector_to_array(F.col("kernel_features")).alias("z"))
     z = np.array([r.z for r in mapped.collect()])
     assert z @ z.T == pytest.approx(rbf(points, points, 0.5), abs=1e-4)  # every row is a landmark: the kernel is exact
+
+
+@pytest.mark.parametrize("kernel", ["linear", "rbf"])
+def test_vector_machines_reach_the_least_loss_in_few_passes(spark, kernel):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(2000, 4))
+    y = (x @ [1, -2, 0.5, 0] + draw.normal(size=2000) > 0.3).astype(int)
+    data = spark.createDataFrame([(v.tolist(), int(c)) for v, c in zip(x, y)], "x array<double>, label int").select(
+        array_to_vector("x").alias("features"), "label").coalesce(1).cache()
+    data.count()
+    spark.sparkContext.setJobGroup(f"machine-{kernel}", "one fit")
+    model = churn.model_families()["svm"].build({"C": 1, "kernel": kernel}, 2000).fit(data)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"machine-{kernel}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < 100
+
+    machine, z = model, data
+    if kernel == "rbf":
+        features, machine = model.stages
+        z = features.transform(data).withColumn("features", F.col("kernel_features"))
+    least = LinearSVC(regParam=1 / 2000, standardization=False, maxIter=60, tol=1e-6).fit(z)
+    z, y = (np.array([r[c] for r in z.select(vector_to_array("features").alias("z"), "label").collect()]) for c in ("z", "label"))
+
+    def loss(w, b):
+        return np.maximum(0, 1 - (2 * y - 1) * (z @ w + b)).mean() + w @ w / 4000
+
+    found = loss(np.array(machine.getOrDefault("coefficients")), machine.getOrDefault("intercept"))
+    assert found < loss(least.coefficients.toArray(), least.intercept) + 0.005
