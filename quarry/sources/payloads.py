@@ -75,25 +75,39 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def flatten_observations(parsed: DataFrame, keep: list[str | Column]) -> DataFrame:
-    """One flat observation row per valid body, with the columns in ``keep`` carried along."""
+def observation_columns() -> list[Column]:
+    """The twelve observation columns of a parsed body; NULL for a body that is not an observation."""
     o = F.col("_obs")
     tz = o["timezone"]
-    return parsed.filter(F.col("reason").isNull()).select(
-        *keep,
-        o["name"].alias("city"),
-        F.get(o["weather"], 0)["description"].alias("description"),
-        kelvin_to_fahrenheit(o["main"]["temp"]).alias("temperature_farenheit"),
-        kelvin_to_fahrenheit(o["main"]["feels_like"]).alias("feels_like_farenheit"),
-        kelvin_to_fahrenheit(o["main"]["temp_min"]).alias("minimun_temp_farenheit"),
-        kelvin_to_fahrenheit(o["main"]["temp_max"]).alias("maximum_temp_farenheit"),
-        o["main"]["pressure"].cast("int").alias("pressure"),
-        o["main"]["humidity"].cast("int").alias("humidity"),
-        o["wind"]["speed"].alias("wind_speed"),
-        local_wall_time(o["dt"], tz).alias("time_of_record"),
-        local_wall_time(o["sys"]["sunrise"], tz).alias("sunrise_local_time"),
-        local_wall_time(o["sys"]["sunset"], tz).alias("sunset_local_time"),
-    )
+    values = [
+        o["name"],
+        F.get(o["weather"], 0)["description"],
+        kelvin_to_fahrenheit(o["main"]["temp"]),
+        kelvin_to_fahrenheit(o["main"]["feels_like"]),
+        kelvin_to_fahrenheit(o["main"]["temp_min"]),
+        kelvin_to_fahrenheit(o["main"]["temp_max"]),
+        o["main"]["pressure"].cast("int"),
+        o["main"]["humidity"].cast("int"),
+        o["wind"]["speed"],
+        local_wall_time(o["dt"], tz),
+        local_wall_time(o["sys"]["sunrise"], tz),
+        local_wall_time(o["sys"]["sunset"], tz),
+    ]
+    return [F.when(F.col("reason").isNull(), v).alias(name) for name, v in zip(OBSERVATION_COLUMNS, values, strict=True)]
+
+
+def flatten_observations(parsed: DataFrame, keep: list[str | Column]) -> DataFrame:
+    """One flat observation row per valid body, with the columns in ``keep`` carried along."""
+    return parsed.filter(F.col("reason").isNull()).select(*keep, *observation_columns())
+
+
+def flatten_landed(parsed: DataFrame) -> DataFrame:
+    """Every landed row with its ``reason``, ``measured_at`` and observation columns, without the bodies.
+
+    This is what is worth keeping in memory when observations and quarantined rows are both written: a body
+    and its parsed form take many times the room.
+    """
+    return parsed.select("payload_id", "landed_at", "source_file", "reason", F.col("_obs.dt").alias("measured_at"), *observation_columns())
 
 
 def read_payload_files(spark, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.payloads import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA, flatten_observations, parse_payloads, quarantine
+from quarry.sources.payloads import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA, flatten_landed, parse_payloads, quarantine
 
 LATEST = ["city", "payload_id", "landed_at", *(c for c in OBSERVATION_COLUMNS if c != "city")]
 
@@ -38,9 +38,9 @@ def run_latest(spark: SparkSession, source: str, work: str, late: str = "30 days
     landed = reader.parquet(source).withColumn("landed_time", F.col("landed_at").cast("timestamp")).withWatermark("landed_time", late)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = flatten_landed(batch).persist()
         try:
-            fresh = flatten_observations(batch, [F.col("_obs.dt").alias("measured_at"), "payload_id", "landed_at"])
+            fresh = batch.where("reason is null").select("measured_at", *LATEST)
             if batch_id:
                 fresh = fresh.unionByName(batch.sparkSession.read.parquet(f"{work}/latest/version={batch_id - 1}"))
             latest_by_city(fresh).write.mode("overwrite").parquet(f"{work}/latest/version={batch_id}")

@@ -5,6 +5,7 @@ import json
 import random
 
 from quarry.plans.sales import append_sales_csv
+from quarry.sources.payloads import PAYLOAD_SCHEMA, flatten_landed, flatten_observations, parse_payloads
 from quarry.streaming.latest import LATEST, run_latest
 
 NOON = dt.datetime(2024, 5, 1, 12)
@@ -62,3 +63,17 @@ def test_sales_lines_are_appended_by_position(spark, tmp_path):
     (tmp_path / "b.csv").write_text('"P\n3",C,M,2020-01-02,1,2,INR,2020-01-03 10:00:00\n')
     rows = append_sales_csv(spark, str(tmp_path / "b.csv"), table, unreadable, line_breaks=True)
     assert rows.where("product_code = 'P\n3'").count() == 1
+
+
+def test_rows_kept_in_memory_hold_observations_but_no_bodies(spark):
+    # bodies made up for the test; the second is an error response whose pressure fits no int
+    good = '{"name":"Here","cod":"200","dt":1700000000,"timezone":0,"main":{"temp":273.15,"pressure":1000}}'
+    bad = '{"name":"There","cod":"404","dt":1700000000,"timezone":0,"main":{"temp":273.15,"pressure":1e300}}'
+    landed = spark.createDataFrame([(1, None, "a", good), (2, None, "b", bad), (3, None, "c", "{")], PAYLOAD_SCHEMA)
+    parsed = parse_payloads(landed)
+    kept = flatten_landed(parsed)
+    assert not {"body", "_obs"} & set(kept.columns)
+    assert [(r.payload_id, r.reason, r.city, r.pressure) for r in kept.orderBy("payload_id").collect()] == [
+        (1, None, "Here", 1000), (2, "error_response", None, None), (3, "invalid_json", None, None)]
+    flat = flatten_observations(parsed, ["payload_id"])
+    assert kept.where("reason is null").select(flat.columns).collect() == flat.collect()
