@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import is_small
-from quarry.sources.payloads import PAYLOAD_SCHEMA, flatten_observations, parse_payloads, quarantine
+from quarry.sources.payloads import PAYLOAD_SCHEMA, flatten_landed, parse_payloads, quarantine
 
 ENRICHED = ["payload_id", "city", "description", "temperature_farenheit", "feels_like_farenheit",
             "minimun_temp_farenheit", "maximum_temp_farenheit", "pressure", "humidity", "wind_speed",
@@ -33,10 +33,9 @@ def start_ingest(spark: SparkSession, source: str, lookup: DataFrame, sink: str,
     city = F.broadcast(city) if is_small(city) else city
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = flatten_landed(batch).persist()
         try:
-            obs = flatten_observations(batch, ["payload_id"])
-            enriched = obs.join(city, "city", "inner").select(*ENRICHED)
+            enriched = batch.where("reason is null").join(city, "city", "inner").select(*ENRICHED)
             enriched.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
             quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_sink.rstrip('/')}/batch_id={batch_id}")
         finally:
