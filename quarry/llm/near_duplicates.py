@@ -99,7 +99,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
     members = staged(buckets.join(staged(shared, "buckets"), "bucket").select("bucket", "node", "size", "n", "leader"), "members")
     candidates = members.select("node").distinct()
-    sets = staged(signed.select("node", "shingles").join(candidates, "node", "left_semi")
+    sets = staged(_maybe_among(signed.select("node", "shingles"), candidates).join(candidates, "node", "left_semi")
                   .groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
 
     links = similar_pairs(members.select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, similarity)
@@ -140,6 +140,17 @@ def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
     return rows.join(leading, F.col("row.doc_id").eqNullSafe(F.col("leading")), "left_semi").select("row.*")
 
 
+def _maybe_among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows whose node is among ``nodes``, and few others, found without moving any row.
+
+    A bitmap of the nodes' lowest 26 bits goes to every task.  It has 2^20 words at most, however many nodes there are.
+    """
+    word, bit = F.expr("shiftrightunsigned(node, 6) & 1048575"), F.expr("shiftleft(1L, cast(node & 63 as int))")
+    words = nodes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (rows.withColumn("word", word).join(F.broadcast(words), "word")
+            .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
+
+
 def _next_component(labelled: DataFrame) -> DataFrame:
     """For each component in a bucket, a text ``b`` of the next one; buckets of one component are left out."""
     in_bucket = Window.partitionBy("bucket").orderBy("component")

@@ -208,3 +208,13 @@ def test_small_tables_are_packed_by_the_program_too():
     assert sum(n for _, n in packing.plan_sequences(histogram)) == 3
     assert sum(n for _, n in packing._best_fit(histogram.copy())) == 4
     assert packing.plan_sequences(np.zeros(101, np.int64)) == []
+
+
+def test_texts_without_candidates_are_left_out_before_any_shuffle(spark, capsys):
+    rows = spark.range(20000).select(F.xxhash64("id").alias("node"), "id")
+    kept = near_duplicates._maybe_among(rows, rows.where("id % 10 = 0").select("node"))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(node" not in plan
+    ids = {r.id for r in kept.collect()}
+    assert ids >= set(range(0, 20000, 10)) and len(ids) < 2100
