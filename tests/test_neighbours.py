@@ -33,3 +33,10 @@ def test_grid_has_one_best_value_at_any_size(spark):
     scored = knn_grid(rows.selectExpr("id as vec_id", "vec as embedding", "label"), [1, 3, 5]).collect()
     best = [r for r in scored if r.is_best]
     assert len(scored) == 3 and len(best) == 1 and best[0].mean_accuracy == max(r.mean_accuracy for r in scored) > 0.8
+
+
+def test_vectors_are_not_shuffled_for_every_block(spark, capsys):
+    *_, rows = invented(spark)
+    neighbours.nearest(rows, rows, 4, block_rows=100).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert exchanges and all("hashpartitioning(q_id" in line for line in exchanges)
