@@ -1,6 +1,7 @@
 """Nearest neighbours over several blocks and tiles against brute force."""
 
 import numpy as np
+import pyarrow as pa
 
 from quarry.operators import neighbours
 from quarry.plans.vectors import knn_grid
@@ -40,3 +41,10 @@ def test_vectors_are_not_shuffled_for_every_block(spark, capsys):
     neighbours.nearest(rows, rows, 4, block_rows=100).explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
     assert exchanges and all("hashpartitioning(q_id" in line for line in exchanges)
+
+
+def test_blocks_hold_all_rows_and_stay_small(spark):
+    *_, rows = invented(spark)
+    blocks = [neighbours._columns(pa.scalar(r.block, pa.binary()), "id", "vec") for r in neighbours._packed(rows, 100, "blocks").collect()]
+    assert max(len(ids) for ids, _ in blocks) <= 100
+    assert sorted(np.concatenate([ids for ids, _ in blocks])) == list(range(1500))
