@@ -231,28 +231,35 @@ def churn_model_search(spark: SparkSession, folder: str, families: dict[str, Fam
     return spark.createDataFrame(rows, "model string, params string, mean_accuracy double, sd_accuracy double, is_best boolean")
 
 
+def _two_classes(label: str) -> Column:
+    """The label, marked as 0 or 1, so that a classifier need not read the table to count its classes."""
+    return F.col(label).cast("double").alias(label, metadata={"ml_attr": {"type": "nominal", "vals": ["0", "1"]}})
+
+
 def churn_bagging_oob(spark: SparkSession, folder: str, members: int = 100, fraction: float = 0.8,
                       seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Bagged trees, each on a bootstrap sample of ``fraction`` of the training row count; out-of-bag and test accuracy of the vote."""
     data = prepared(spark, folder, seed)
     train = data.filter(~F.col("is_test"))
-    # a row's weight in a fit is the number of times that the member drew it
-    train = materialize(bootstrap_counts(train, "customerID", members, int(fraction * train.count()), seed), "bootstrap")
+    # a row's weight in a fit is the number of times that the member drew it; each fit reads its own column only
+    drawn = bootstrap_counts(train, "customerID", members, int(fraction * train.count()), seed)
+    weights = [f"_w{m}" for m in range(members)]
+    train = materialize(drawn.select("customerID", "features", "label", "is_test",
+                                     *[F.col("draws")[m].alias(w) for m, w in enumerate(weights)]), "bootstrap")
     data = train.unionByName(data.filter("is_test"), allowMissingColumns=True)
 
     def fit(m):
-        weighted = train.withColumn("w", F.col("draws")[m])
-        model = DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="w", maxDepth=4,
-                                       maxBins=16, seed=seed + m).fit(weighted.filter(F.col("w") > 0))
+        weighted = train.select("features", _two_classes("label"), weights[m]).filter(F.col(weights[m]) > 0)
+        model = DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol=weights[m], maxDepth=4,
+                                       maxBins=16, seed=seed + m).fit(weighted)
         return m, model
 
     with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
         models = list(pool.map(fit, range(members)))
     # every member scores every row in one pass: one prediction column per member
-    scored = data.select("customerID", "features", "label", "is_test", "draws")
+    scored = data.select("customerID", "features", "label", "is_test", F.array(*weights).alias("draws"))
     for m, model in models:
-        model = model.copy().setPredictionCol(f"_p{m}").setRawPredictionCol(f"_r{m}").setProbabilityCol(f"_q{m}")
-        scored = model.transform(scored).drop(f"_r{m}", f"_q{m}")
+        scored = model.copy().setPredictionCol(f"_p{m}").setRawPredictionCol("").setProbabilityCol("").transform(scored)
     votes = F.array(*[F.col(f"_p{m}") for m in range(members)])
 
     def total(column: str | Column) -> Column:

@@ -18,6 +18,13 @@ def test_bootstrap_samples_have_exactly_the_stated_size(spark):
     assert len({tuple(column) for column in drawn[0].T}) == 7
 
 
+def test_draws_are_shuffled_once(spark, capsys):
+    rows = spark.range(500).withColumnRenamed("id", "key")
+    bootstrap_counts(rows, "key", 7, 400, seed=3).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(_q_pos" in plan and "member" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
+
+
 def test_out_of_bag_vote_beats_chance(spark, data_dir):
     row = churn.churn_bagging_oob(spark, os.path.join(data_dir, "sf0.01"), members=8).first()
     balance = {r.Churn: r.n for r in churn.churn_class_balance(spark, os.path.join(data_dir, "sf0.01")).collect()}
