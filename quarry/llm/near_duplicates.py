@@ -99,8 +99,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
     members = staged(buckets.join(staged(shared, "buckets"), "bucket").select("bucket", "node", "size", "n", "leader"), "members")
     candidates = members.select("node").distinct()
-    sets = staged(_maybe_among(signed.select("node", "shingles"), candidates).join(candidates, "node", "left_semi")
-                  .groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+    sets = staged(_among(signed.select("node", "shingles"), candidates).groupBy("node")
+                  .agg(F.first("shingles").alias("shingles")), "sets")
 
     links = similar_pairs(members.select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, similarity)
     components = connected_components(links)
@@ -140,6 +140,14 @@ def one_of_each_class(docs: DataFrame, **options) -> DataFrame:
     return rows.join(leading, F.col("row.doc_id").eqNullSafe(F.col("leading")), "left_semi").select("row.*")
 
 
+def _among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows whose node is among ``nodes``, which are distinct.  Most other rows are dropped before the shuffle.
+
+    This is an inner join, as Spark would run a semi join before the bitmap and shuffle all rows for it.
+    """
+    return _maybe_among(rows, nodes).join(nodes, "node")
+
+
 def _maybe_among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The rows whose node is among ``nodes``, and few others, found without moving any row.
 

@@ -218,3 +218,17 @@ def test_texts_without_candidates_are_left_out_before_any_shuffle(spark, capsys)
     assert "BroadcastHashJoin" in plan and "hashpartitioning(node" not in plan
     ids = {r.id for r in kept.collect()}
     assert ids >= set(range(0, 20000, 10)) and len(ids) < 2100
+
+
+def test_only_texts_with_candidates_are_shuffled_for_the_exact_join(spark, capsys):
+    rows = spark.range(20000).select(F.xxhash64("id").alias("node"), "id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more candidates than fit a broadcast
+    try:
+        kept = near_duplicates._among(rows, rows.where("id % 10 = 0").select("node").distinct())
+        kept.explain()
+        plan = capsys.readouterr().out
+        assert -1 < plan.find("SortMergeJoin") < plan.find("BroadcastHashJoin")  # the bitmap comes first, so stands below
+        assert sorted(r.id for r in kept.collect()) == list(range(0, 20000, 10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
