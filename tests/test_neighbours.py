@@ -1,5 +1,7 @@
 """Nearest neighbours over several blocks and tiles against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,3 +50,19 @@ def test_blocks_hold_all_rows_and_stay_small(spark):
     blocks = [neighbours._columns(pa.scalar(r.block, pa.binary()), "id", "vec") for r in neighbours._packed(rows, 100, "blocks").collect()]
     assert max(len(ids) for ids, _ in blocks) <= 100
     assert sorted(np.concatenate([ids for ids, _ in blocks])) == list(range(1500))
+
+
+def test_distances_need_little_memory_at_any_number_of_copies():
+    draw = np.random.default_rng(5)
+    rows, ids = draw.normal(size=(8192, 64)), np.arange(8192)
+    for copies in (1, 1024):
+        x = rows[ids // copies]
+        queries = x[::16][:neighbours.TILE[0]]
+        none = np.full(len(x), -1)
+        tracemalloc.start()
+        of, found, *_ = neighbours._closest(None, queries, none[:len(queries)] - 1, x, none, ids, none, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 32e6
+        nearest = [np.lexsort((ids, ((x - q) ** 2).sum(1)))[:5] for q in queries]
+        assert np.array_equal(found.reshape(-1, 5), nearest) and np.array_equal(of, np.repeat(np.arange(len(queries)), 5))
